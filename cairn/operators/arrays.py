@@ -70,14 +70,18 @@ def sorted_union(a: Column | str, b: Column | str) -> Column:
     return F.array_sort(F.array_union(a, b))
 
 
-def map_by_unnesting(df: DataFrame, key: str, arr: str, fn: Callable[[Column], Column], out: str) -> DataFrame:
+def map_by_unnesting(
+    df: DataFrame, key: str, arr: str, fn: Callable[[Column], Column], out: str, *, keep_input: bool = False
+) -> DataFrame:
     """Apply ``fn`` to every element by unnesting the array into rows and nesting it again.
 
     The row-level equivalent of :func:`map_elements`: positions are carried through the
     shuffle, so order and repeats are kept; an empty array gives an empty array. Keys must be
-    unique in ``df``.
+    unique in ``df``. With ``keep_input`` the input array is rebuilt alongside the result.
     """
     exploded = df.select(key, F.posexplode_outer(arr).alias("_pos", "_val"))
-    mapped = exploded.select(key, F.when(F.col("_pos").isNotNull(), F.struct(F.col("_pos").alias("p"), fn(F.col("_val")).alias("v"))).alias("_pv"))
+    triple = F.struct(F.col("_pos").alias("p"), F.col("_val").alias("x"), fn(F.col("_val")).alias("v"))
+    mapped = exploded.select(key, F.when(F.col("_pos").isNotNull(), triple).alias("_pv"))
     regrouped = mapped.groupBy(key).agg(F.array_sort(F.collect_list("_pv")).alias("_pairs"))
-    return regrouped.select(key, F.transform("_pairs", lambda p: p["v"]).alias(out))
+    rebuilt = [F.transform("_pairs", lambda p: p["x"]).alias(arr)] if keep_input else []
+    return regrouped.select(key, *rebuilt, F.transform("_pairs", lambda p: p["v"]).alias(out))

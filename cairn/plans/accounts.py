@@ -110,10 +110,10 @@ FROM account_usage
 """
 
 
-def cubed_usage_of(df: DataFrame, *, vectorised: bool = True) -> DataFrame:
-    """Each account's usage cubed by the SQL function ``cubed``, called from SQL text."""
+def cubed_usage_of(df: DataFrame, *, vectorised: bool = True, name: str = "cubed") -> DataFrame:
+    """Each account's usage cubed by the SQL function ``name``, called from SQL text."""
     spark = df.sparkSession
-    fn = register_cubed(spark, "cubed", vectorised=vectorised)
+    fn = register_cubed(spark, name, vectorised=vectorised)
     with session_view(df.select("uid", "usage"), "usage_accounts", replace=True) as view:
         return spark.sql(f"SELECT uid, usage, {fn}(CAST(usage AS BIGINT)) AS usage_cubed FROM {view}")
 
@@ -122,6 +122,12 @@ def cubed_usage(spark: SparkSession, root: str) -> DataFrame:
     return cubed_usage_of(accounts(spark, root))
 
 
+def cubed_usage_rowwise(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`cubed_usage` with the row-at-a-time form of the function, registered as
+    ``cubed_rows``; kept to compare the two forms on the same data."""
+    return cubed_usage_of(accounts(spark, root), vectorised=False, name="cubed_rows")
+
+
 CUBED_USAGE_SQL = """
 SELECT uid, usage, CAST(usage AS BIGINT) * usage * usage AS usage_cubed FROM account_usage
 """

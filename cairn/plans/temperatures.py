@@ -10,17 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cairn.functions.numbers import celsius_to_whole_fahrenheit, int_div
 from cairn.operators.arrays import (
     any_element,
     first_seen_distinct,
     keep_elements,
+    map_by_unnesting,
     map_elements,
     ordered_array,
     sorted_intersection,
     sorted_union,
 )
+from cairn.operators.udfs import array_function
 from cairn.tables import read_table
 
 TABLE = "device_readings"
@@ -63,6 +66,34 @@ SELECT device_id, celsius, list_transform(celsius, lambda t: (t * 9) // 5 + 32)
 """
 
 
+def fahrenheit_by_unnesting_of(df: DataFrame) -> DataFrame:
+    """:func:`fahrenheit_arrays_of` computed by unnesting each array into rows, converting
+    every reading and nesting the results again in their original positions."""
+    arrays = celsius_arrays_of(df)
+    return map_by_unnesting(arrays, "device_id", "celsius", celsius_to_whole_fahrenheit, "fahrenheit", keep_input=True)
+
+
+def fahrenheit_by_unnesting(spark: SparkSession, root: str) -> DataFrame:
+    return fahrenheit_by_unnesting_of(_readings(spark, root))
+
+
+def whole_fahrenheit_list(celsius: list[int]) -> list[int]:
+    """Python form of the conversion for a user function: ``(t * 9) div 5 + 32`` per element,
+    the division truncating toward zero."""
+    return [(abs(t * 9) // 5 if t >= 0 else -(abs(t * 9) // 5)) + 32 for t in celsius]
+
+
+def fahrenheit_by_user_function_of(df: DataFrame) -> DataFrame:
+    """:func:`fahrenheit_arrays_of` computed by a vectorised user function over each array."""
+    to_fahrenheit = array_function(whole_fahrenheit_list, T.LongType())
+    arrays = celsius_arrays_of(df)
+    return arrays.select("device_id", "celsius", to_fahrenheit("celsius").alias("fahrenheit"))
+
+
+def fahrenheit_by_user_function(spark: SparkSession, root: str) -> DataFrame:
+    return fahrenheit_by_user_function_of(_readings(spark, root))
+
+
 def high_readings_of(df: DataFrame, threshold: int = 38) -> DataFrame:
     """Each device's Celsius array and its elements strictly above ``threshold``, in order."""
     arrays = celsius_arrays_of(df)

@@ -40,6 +40,8 @@ EXACT = [
     (devices.avg_temp_by_name, devices.AVG_TEMP_BY_NAME_SQL),
     (devices.latest_state, devices.LATEST_STATE_SQL),
     (temperatures.fahrenheit_arrays, temperatures.FAHRENHEIT_ARRAYS_SQL),
+    (temperatures.fahrenheit_by_unnesting, temperatures.FAHRENHEIT_ARRAYS_SQL),
+    (temperatures.fahrenheit_by_user_function, temperatures.FAHRENHEIT_ARRAYS_SQL),
     (temperatures.high_readings, temperatures.HIGH_READINGS_SQL),
     (temperatures.has_threshold, temperatures.HAS_THRESHOLD_SQL),
     (temperatures.mean_fahrenheit, temperatures.MEAN_FAHRENHEIT_SQL),
@@ -48,6 +50,7 @@ EXACT = [
     (accounts.filtered_by_function, accounts.FILTERED_BY_FUNCTION_SQL),
     (accounts.tiered_costs, accounts.TIERED_COSTS_SQL),
     (accounts.cubed_usage, accounts.CUBED_USAGE_SQL),
+    (accounts.cubed_usage_rowwise, accounts.CUBED_USAGE_SQL),
     (accounts.range_cubes, accounts.RANGE_CUBES_SQL),
     (candy.counts_in_state, candy.COUNTS_IN_STATE_SQL),
     (candy.group_total, candy.GROUP_TOTAL_SQL),
