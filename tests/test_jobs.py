@@ -226,10 +226,10 @@ def test_candy_fixture(spark):
 
 
 def test_blog_fixture(spark):
-    rows = [(1, "Jules", "Damji", 4535), (4, "Tathagata", "Das", 10000), (5, None, "Zaharia", 40578), (6, "Reynold", "Xin", None)]
+    rows = [(1, "Bello", "Ostraquen", 4535), (4, "Zumi", "Kal", 10000), (5, None, "Ostdarren", 40578), (6, "Ulpe", "Vey", None)]
     df = spark.createDataFrame(rows, "Id long, First string, Last string, Hits int")
     assert [r["newCol"] for r in blogs.big_hitters_of(df).collect()] == [False, False, True, None]
-    assert [r[0] for r in blogs.author_tags_of(df).collect()] == ["Jules_Damji_1", "Tathagata_Das_4", None, "Reynold_Xin_6"]
+    assert [r[0] for r in blogs.author_tags_of(df).collect()] == ["Bello_Ostraquen_1", "Zumi_Kal_4", None, "Ulpe_Vey_6"]
     assert [r[0] for r in blogs.hits_doubled_of(df).collect()] == [9070, 20000, 81156, None]
 
 

@@ -81,17 +81,18 @@ def test_count_values_by_counts_values_not_rows_or_sums(spark):
 
 
 def test_mean_from_partials_equals_avg_and_ignores_partitioning(spark):
-    rows = [("Brooke", 20), ("Denny", 31), ("Jules", 30), ("TD", 35), ("Brooke", 25), ("Nobody", None)]
+    rows = [("Avel", 20), ("Brisk", 31), ("Corra", 30), ("Dunn", 35), ("Avel", 25), ("Nobody", None)]
     df = spark.createDataFrame(rows, "name string, age bigint")
     for parts in (1, 3, 6):
         got = {r[0]: r[1] for r in aggregates.mean_from_partials(df.repartition(parts), ["name"], "age", "m").collect()}
-        assert got == {"Brooke": 22.5, "Denny": 31.0, "Jules": 30.0, "TD": 35.0, "Nobody": None}
+        assert got == {"Avel": 22.5, "Brisk": 31.0, "Corra": 30.0, "Dunn": 35.0, "Nobody": None}
     avg = {r[0]: r[1] for r in df.groupBy("name").agg(F.avg("age")).collect()}
     assert avg == got
 
 
 def test_groups_above_global_mean_uses_row_level_mean(spark):
-    # Country A has many low rows; the mean of group means (15) differs from the row mean (12.5).
+    # Country A has many low rows: the row mean is 16, the mean of group means 20, so B (20)
+    # is above the row mean but would not be above the mean of means.
     rows = [("A", 10)] * 3 + [("B", 20), (None, 30), ("C", None)]
     df = spark.createDataFrame(rows, "cn string, v bigint")
     out = aggregates.groups_above_global_mean(df, "cn", "v", key_out="Country", mean_out="avg")

@@ -55,13 +55,13 @@ def test_tab_separated_with_quoted_comma_and_empty_field(spark, scratch):
 def test_json_lines_with_schema_and_inferred(spark, scratch):
     # Made-up records: a bad type, a null array element and a missing field.
     text = (
-        '{"Id": 1, "First": "Jules", "Hits": 4535, "Campaigns": ["twitter", null]}\n'
+        '{"Id": 1, "First": "Ulpe", "Hits": 4535, "Campaigns": ["twitter", null]}\n'
         '{"Id": 2, "First": null, "Hits": "many", "Campaigns": []}\n'
         '{"Id": 3, "Hits": 7}\n'
     )
     path = _write(f"{scratch}/b.json", text)
     df = files.read_json_lines(spark, path, schema="Id bigint, First string, Hits int, Campaigns array<string>")
-    assert [tuple(r) for r in df.collect()] == [(1, "Jules", 4535, ["twitter", None]), (2, None, None, []), (3, None, 7, None)]
+    assert [tuple(r) for r in df.collect()] == [(1, "Ulpe", 4535, ["twitter", None]), (2, None, None, []), (3, None, 7, None)]
     inferred = files.read_json_lines(spark, path)
     assert inferred.columns == ["Campaigns", "First", "Hits", "Id"]
 
@@ -88,6 +88,7 @@ def _frame_tree(root: str) -> dict[str, bytes]:
         "frames/label=0/cam01/grey.png": _png(4, 3, 0, 1),
         "frames/label=1/cam02/rgb.png": _png(5, 2, 2, 3),
         "frames/label=1/cam02/night/extra/rgba.png": _png(6, 7, 6, 4),
+        # Made up for the test: a truncated image and a text decoy.
         "frames/label=0/cam03/broken.png": _png(8, 8, 2, 3)[:40],
         "frames/label=0/cam03/notes.txt": b"not an image",
     }
