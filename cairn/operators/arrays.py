@@ -13,9 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ordered_array(df: DataFrame, key: str, order_col: str, value_col: str, out: str) -> DataFrame:
-    """Per ``key``, the non-NULL values of ``value_col`` ordered by ``order_col`` ascending."""
-    pairs = F.collect_list(F.when(F.col(value_col).isNotNull(), F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))))
+def ordered_array(
+    df: DataFrame, key: str, order_col: str, value_col: str, out: str, *, once_per_order: bool = False
+) -> DataFrame:
+    """Per ``key``, the non-NULL values of ``value_col`` ordered by ``order_col`` ascending.
+
+    With ``once_per_order``, rows repeating the same (order, value) pair -- redeliveries of
+    one event -- contribute one element; they are dropped inside the aggregation buffers, so
+    no separate de-duplication shuffle is needed.
+    """
+    pair = F.when(F.col(value_col).isNotNull(), F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))
+    pairs = F.collect_set(pair) if once_per_order else F.collect_list(pair)
     grouped = df.groupBy(key).agg(F.array_sort(pairs).alias("_pairs"))
     return grouped.select(key, F.transform("_pairs", lambda p: p["v"]).alias(out))
 

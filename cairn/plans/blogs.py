@@ -57,6 +57,23 @@ SELECT First || '_' || Last || '_' || CAST(Id AS VARCHAR) AS combinedCol FROM bl
 """
 
 
+def author_names_of(df: DataFrame) -> DataFrame:
+    """Id and display name: first and last name joined by a space, skipping a missing part
+    (NULL only when both are missing)."""
+    name = F.concat_ws(" ", F.col("First"), F.col("Last"))
+    return df.select("Id", F.when(F.col("First").isNotNull() | F.col("Last").isNotNull(), name).alias("author"))
+
+
+def author_names(spark: SparkSession, root: str) -> DataFrame:
+    return author_names_of(posts(spark, root))
+
+
+AUTHOR_NAMES_SQL = """
+SELECT Id, CASE WHEN First IS NOT NULL OR Last IS NOT NULL THEN concat_ws(' ', First, Last) END AS author
+FROM blog_posts
+"""
+
+
 def hits_doubled_of(df: DataFrame) -> DataFrame:
     """Twice each record's hits (NULL for NULL, and for a product beyond the ``int`` range)."""
     return df.select(F.try_multiply(F.col("Hits"), F.lit(2)).alias("hits_doubled"))

@@ -40,8 +40,13 @@ def _once_each(df: DataFrame) -> DataFrame:
 
 
 def celsius_arrays_of(df: DataFrame) -> DataFrame:
-    """``(device_id, celsius)`` for every device with a temperature reading."""
-    return ordered_array(_once_each(df), "device_id", "timestamp", "temp", "celsius")
+    """``(device_id, celsius)`` for every device with a temperature reading.
+
+    Redeliveries are identical rows, so they are dropped as repeated (event time, value)
+    pairs while the arrays are aggregated: one shuffle, combined inside each task first.
+    """
+    known = df.where(F.col("temp").isNotNull())
+    return ordered_array(known, "device_id", "timestamp", "temp", "celsius", once_per_order=True)
 
 
 _CELSIUS_SQL = """

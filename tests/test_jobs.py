@@ -57,6 +57,7 @@ EXACT = [
     (candy.mean_count_by_color, candy.MEAN_COUNT_BY_COLOR_SQL),
     (blogs.big_hitters, blogs.BIG_HITTERS_SQL),
     (blogs.author_tags, blogs.AUTHOR_TAGS_SQL),
+    (blogs.author_names, blogs.AUTHOR_NAMES_SQL),
     (blogs.hits_doubled, blogs.HITS_DOUBLED_SQL),
     (blogs.sorted_by_id, blogs.POSTS_SQL),
     (blogs.published_dates, blogs.PUBLISHED_DATES_SQL),

@@ -38,6 +38,12 @@ def test_delimited_without_schema_is_text_or_inferred(spark, scratch):
     assert [r[0] for r in inferred.collect()] == [1011245, 1020600]
 
 
+def test_delimited_headerless_treats_every_line_as_data(spark, scratch):
+    path = _write(f"{scratch}/h.csv", "01011245,-5,1200,SEA,SFO\n01011300,7,900,SFO,ORD\n")
+    df = files.read_delimited(spark, path, schema="date string, delay int, distance int, origin string, destination string", header=False)
+    assert [tuple(r) for r in df.collect()] == [("01011245", -5, 1200, "SEA", "SFO"), ("01011300", 7, 900, "SFO", "ORD")]
+
+
 def test_delimited_failfast_fails_whole_job(spark, scratch):
     _write(f"{scratch}/y/2010-summary.csv", "DEST,ORIGIN,count\nA,B,1\n")
     _write(f"{scratch}/y/2011-summary.csv", "DEST,ORIGIN,count\nA,B,lots\n")
