@@ -53,6 +53,11 @@ HEAVY_USAGES_SQL = """
 SELECT usage FROM account_usage WHERE usage > 900 ORDER BY usage DESC LIMIT 5
 """
 
+# The report itself: equal usages are ordered by uid.
+HEAVY_USERS_SQL = """
+SELECT uid, uname, usage FROM account_usage WHERE usage > 900 ORDER BY usage DESC, uid LIMIT 5
+"""
+
 
 def usage_above(limit: int) -> Callable[[pd.DataFrame], pd.Series]:
     """A record predicate: usage strictly above ``limit``."""

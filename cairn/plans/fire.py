@@ -249,6 +249,12 @@ SELECT count(*) AS count FROM fire_calls WHERE CallType IS NOT NULL
 GROUP BY CallType ORDER BY count DESC LIMIT 10
 """
 
+# The report itself: equal counts are ordered by call type.
+TOP_CALL_TYPES_SQL = """
+SELECT CallType, count(*) AS count FROM fire_calls WHERE CallType IS NOT NULL
+GROUP BY CallType ORDER BY count DESC, CallType ASC LIMIT 10
+"""
+
 
 def call_types_in_year_of(df: DataFrame, year: int = 2018) -> DataFrame:
     """Distinct call types (NULL included) among calls dated in ``year``."""
@@ -282,8 +288,10 @@ FROM fire_calls WHERE year({_DATED_SQL}) = 2018 GROUP BY 1
 
 
 def worst_delays_of(df: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` call rows with the largest delay (NULL delays last), with their neighbourhood."""
-    return top_k(df.select("Neighborhood", "Delay"), [F.col("Delay").desc_nulls_last()], k)
+    """The ``k`` call rows with the largest delay (NULL delays last), with their neighbourhood;
+    equal delays are ordered by neighbourhood, so the report is reproducible."""
+    order = [F.col("Delay").desc_nulls_last(), F.col("Neighborhood").asc_nulls_first()]
+    return top_k(df.select("Neighborhood", "Delay"), order, k)
 
 
 def worst_delays(spark: SparkSession, root: str) -> DataFrame:
@@ -295,6 +303,11 @@ WORST_DELAY_VALUES_SQL = """
 SELECT Delay FROM fire_calls ORDER BY Delay DESC NULLS LAST LIMIT 20
 """
 
+# The report itself, with its tie-break.
+WORST_DELAYS_SQL = """
+SELECT Neighborhood, Delay FROM fire_calls ORDER BY Delay DESC NULLS LAST, Neighborhood ASC NULLS FIRST LIMIT 20
+"""
+
 
 def worst_neighborhoods_in_year_of(df: DataFrame, year: int = 2018) -> DataFrame:
     """Largest delay per neighbourhood (NULL its own group) among calls dated in ``year``,

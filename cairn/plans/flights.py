@@ -44,11 +44,12 @@ def departures(spark: SparkSession, root: str) -> DataFrame:
 
 def long_haul_top_of(df: DataFrame, threshold: int = 1000, k: int = 10) -> DataFrame:
     """The ``k`` longest departures over ``threshold`` miles, asked in SQL over session view
-    ``us_daily_flights_tbl``; fails if that name is taken."""
+    ``us_daily_flights_tbl``; fails if that name is taken. Equal distances are ordered by
+    route, so the report is reproducible."""
     with session_view(df, DEPARTURES_VIEW) as view:
         return df.sparkSession.sql(
             f"SELECT distance, origin, destination FROM {view} "
-            f"WHERE distance > :threshold ORDER BY distance DESC LIMIT {int(k)}",
+            f"WHERE distance > :threshold ORDER BY distance DESC, origin, destination LIMIT {int(k)}",
             args={"threshold": threshold},
         )
 
@@ -62,17 +63,23 @@ LONG_HAUL_DISTANCES_SQL = """
 SELECT distance FROM departure_delays WHERE distance > 1000 ORDER BY distance DESC LIMIT 10
 """
 
+LONG_HAUL_TOP_SQL = """
+SELECT distance, origin, destination FROM departure_delays WHERE distance > 1000
+ORDER BY distance DESC, origin ASC NULLS FIRST, destination ASC NULLS FIRST LIMIT 10
+"""
+
 
 def route_delays_top_of(
     df: DataFrame, origin: str = "SFO", destination: str = "ORD", threshold: int = 120, k: int = 10
 ) -> DataFrame:
     """The ``k`` worst delays above ``threshold`` minutes on one route, from SQL text over
-    the session view with the route and threshold as parameters."""
+    the session view with the route and threshold as parameters; equal delays are ordered by
+    date text."""
     with session_view(df, DEPARTURES_VIEW, replace=True) as view:
         return df.sparkSession.sql(
             f"SELECT date, delay, origin, destination FROM {view} "
             "WHERE delay > :threshold AND origin = :origin AND destination = :destination "
-            f"ORDER BY delay DESC LIMIT {int(k)}",
+            f"ORDER BY delay DESC, date LIMIT {int(k)}",
             args={"threshold": threshold, "origin": origin, "destination": destination},
         )
 
@@ -86,6 +93,12 @@ SELECT delay FROM departure_delays WHERE delay > 120 AND origin = 'SFO' AND dest
 ORDER BY delay DESC LIMIT 10
 """
 
+ROUTE_DELAYS_TOP_SQL = """
+SELECT date, delay, origin, destination FROM departure_delays
+WHERE delay > 120 AND origin = 'SFO' AND destination = 'ORD'
+ORDER BY delay DESC, date ASC NULLS FIRST LIMIT 10
+"""
+
 
 # -- slices, joins and unions ---------------------------------------------------------------
 
@@ -244,6 +257,13 @@ SELECT CAST(sum(count) AS BIGINT) AS total FROM flight_summaries
 GROUP BY ORIGIN_COUNTRY_NAME, DEST_COUNTRY_NAME ORDER BY total DESC LIMIT 10
 """
 
+SUMMARY_TOP_ROUTES_SQL = """
+SELECT ORIGIN_COUNTRY_NAME, DEST_COUNTRY_NAME, CAST(sum(count) AS BIGINT) AS total,
+       count(DISTINCT source_file) AS years
+FROM flight_summaries GROUP BY ORIGIN_COUNTRY_NAME, DEST_COUNTRY_NAME
+ORDER BY total DESC, ORIGIN_COUNTRY_NAME, DEST_COUNTRY_NAME LIMIT 10
+"""
+
 
 # -- loading, publishing and sharing ------------------------------------------------------------
 

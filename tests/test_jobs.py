@@ -63,6 +63,12 @@ EXACT = [
     (blogs.published_dates, blogs.PUBLISHED_DATES_SQL),
     (text.lines_containing, text.LINES_CONTAINING_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
+    (fire.top_call_types, fire.TOP_CALL_TYPES_SQL),
+    (fire.worst_delays, fire.WORST_DELAYS_SQL),
+    (flights.long_haul_top, flights.LONG_HAUL_TOP_SQL),
+    (flights.route_delays_top, flights.ROUTE_DELAYS_TOP_SQL),
+    (flights.summary_top_routes, flights.SUMMARY_TOP_ROUTES_SQL),
+    (accounts.heavy_users, accounts.HEAVY_USERS_SQL),
 ]
 
 
