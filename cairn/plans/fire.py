@@ -47,7 +47,9 @@ def call_date() -> Column:
 
 
 def _in_year(year: int) -> Column:
-    return F.year(call_date()) == year
+    """Rows dated in ``year``. The text test is implied by the parsed one, is pushed into the
+    scan, and spares the full parse for rows of other years."""
+    return F.col("CallDate").endswith(f"/{year:04d}") & (F.year(call_date()) == year)
 
 
 # SQL: the call date of a row, NULL when the text is not exactly MM/dd/yyyy or not a real date.

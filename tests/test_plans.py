@@ -93,6 +93,11 @@ def test_route_slice_filters_reach_the_scan(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("job", [fire.busiest_months, fire.call_types_in_year, fire.worst_neighborhoods_in_year])
+def test_year_reports_push_a_text_prefilter(spark, sf001, job):
+    assert "StringEndsWith(CallDate,/2018)" in plan_of(job(spark, sf001))
+
+
 def test_reads_are_pruned_to_needed_columns(spark, sf001):
     plan = plan_of(fire.worst_neighborhoods_in_year(spark, sf001))
     assert "ReadSchema: struct<CallDate:string,Neighborhood:string,Delay:float>" in plan
