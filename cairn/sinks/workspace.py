@@ -2,7 +2,9 @@
 
 On a cluster every executor and the driver must see the same storage, so folders are
 placed under the session's ``spark.checkpoint.dir`` -- the shared folder the cluster names
-for checkpoints -- never under a machine-local temporary folder.
+for checkpoints -- or, when the session names none, under its warehouse folder
+(``spark.sql.warehouse.dir``), which holds managed tables and is shared for that reason.
+Never under a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -11,9 +13,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+WAREHOUSE_WORK_FOLDER = "_cairn_work"
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session names none."""
+    """The session's shared checkpoint folder, else a work folder in its warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -21,7 +25,10 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
+        root = f"{warehouse.rstrip('/')}/{WAREHOUSE_WORK_FOLDER}"
     return root.rstrip("/")
 
 
