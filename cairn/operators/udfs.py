@@ -60,7 +60,7 @@ def filter_records(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series]
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            mask = predicate(batch).fillna(False).astype(bool)
+            mask = pd.Series(predicate(batch), index=batch.index).fillna(False).astype(bool)
             yield batch[mask.to_numpy()]
 
     return df.mapInPandas(keep, schema=df.schema)
