@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.dates import loose_us_date
+from cairn.functions.dates import LOOSE_US_DATE, DateSpec, with_parsed_dates
 from cairn.sources.files import read_json_lines
 from cairn.tables import BLOG_POSTS_DDL, read_table
 
@@ -99,7 +99,7 @@ def sorted_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 def published_dates_of(df: DataFrame) -> DataFrame:
     """Id, publication text and its date read as ``M/d/yyyy``; NULL for any other text."""
-    return df.select("Id", "Published", loose_us_date("Published").alias("published_date"))
+    return with_parsed_dates(df.select("Id", "Published"), [DateSpec("Published", LOOSE_US_DATE, "published_date")])
 
 
 def published_dates(spark: SparkSession, root: str) -> DataFrame:

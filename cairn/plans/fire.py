@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.dates import us_date_ntz, us_datetime_12h_ntz
+from cairn.functions.dates import US_DATE, US_DATETIME_12H, DateSpec, with_parsed_dates
 from cairn.operators.aggregates import approx_distinct_by
 from cairn.operators.features import correlation_matrix, index_categories, label_table
 from cairn.operators.relational import conform_to_record, label_from_lookup, top_k
@@ -41,15 +41,19 @@ def calls(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TABLE)
 
 
-def call_date() -> Column:
-    """``CallDate`` as a timestamp, NULL when undated."""
-    return us_date_ntz("CallDate")
+CALL_DATE = "_call_date"
 
 
-def _in_year(year: int) -> Column:
-    """Rows dated in ``year``. The text test is implied by the parsed one, is pushed into the
-    scan, and spares the full parse for rows of other years."""
-    return F.col("CallDate").endswith(f"/{year:04d}") & (F.year(call_date()) == year)
+def with_call_date(df: DataFrame) -> DataFrame:
+    """``df`` with ``_call_date``, the ``CallDate`` timestamp, NULL when undated."""
+    return with_parsed_dates(df, [DateSpec("CallDate", US_DATE, CALL_DATE)])
+
+
+def dated_in_year(df: DataFrame, year: int) -> DataFrame:
+    """Rows dated in ``year``, with ``_call_date``. The text test is implied by the parsed
+    one; it is pushed into the scan and spares the full parse for rows of other years."""
+    candidates = df.where(F.col("CallDate").endswith(f"/{year:04d}"))
+    return with_call_date(candidates).where(F.year(CALL_DATE) == year)
 
 
 # SQL: the call date of a row, NULL when the text is not exactly MM/dd/yyyy or not a real date.
@@ -94,14 +98,12 @@ def publish_calls_table(spark: SparkSession, root: str) -> DataFrame:
 def with_timestamps_of(df: DataFrame) -> DataFrame:
     """Replace the three text date columns by wall-clock timestamps: ``IncidentDate`` and
     ``OnWatchDate`` from ``MM/dd/yyyy``, ``AvailableDtTs`` from ``MM/dd/yyyy hh:mm:ss a``."""
-    replaced = {"CallDate", "WatchDate", "AvailableDtTm"}
-    kept = [c for c in df.columns if c not in replaced]
-    return df.select(
-        *kept,
-        us_date_ntz("CallDate").alias("IncidentDate"),
-        us_date_ntz("WatchDate").alias("OnWatchDate"),
-        us_datetime_12h_ntz("AvailableDtTm").alias("AvailableDtTs"),
-    )
+    specs = [
+        DateSpec("CallDate", US_DATE, "IncidentDate"),
+        DateSpec("WatchDate", US_DATE, "OnWatchDate"),
+        DateSpec("AvailableDtTm", US_DATETIME_12H, "AvailableDtTs"),
+    ]
+    return with_parsed_dates(df, specs, drop_sources=True)
 
 
 def with_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +224,7 @@ SELECT DISTINCT CallType FROM fire_calls WHERE CallType IS NOT NULL
 def years_covered_of(df: DataFrame) -> DataFrame:
     """Distinct calendar years of dated calls, ascending; a NULL year first when some row
     is undated."""
-    years = df.select(F.year(call_date()).alias("year")).distinct()
+    years = with_call_date(df.select("CallDate")).select(F.year(CALL_DATE).alias("year")).distinct()
     return years.orderBy(F.col("year").asc_nulls_first())
 
 
@@ -260,7 +262,7 @@ GROUP BY CallType ORDER BY count DESC, CallType ASC LIMIT 10
 
 def call_types_in_year_of(df: DataFrame, year: int = 2018) -> DataFrame:
     """Distinct call types (NULL included) among calls dated in ``year``."""
-    return df.where(_in_year(year)).select("CallType").distinct()
+    return dated_in_year(df.select("CallType", "CallDate"), year).select("CallType").distinct()
 
 
 def call_types_in_year(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +276,7 @@ SELECT DISTINCT CallType FROM fire_calls WHERE year({_DATED_SQL}) = 2018
 
 def busiest_months_of(df: DataFrame, year: int = 2018) -> DataFrame:
     """Call rows per month of ``year``, busiest month first."""
-    monthly = df.where(_in_year(year)).groupBy(F.month(call_date()).alias("Month"))
+    monthly = dated_in_year(df.select("CallDate"), year).groupBy(F.month(CALL_DATE).alias("Month"))
     counted = monthly.agg(F.count(F.lit(1)).alias("TotalCalls"))
     return counted.orderBy(F.col("TotalCalls").desc(), F.col("Month"))
 
@@ -314,7 +316,8 @@ SELECT Neighborhood, Delay FROM fire_calls ORDER BY Delay DESC NULLS LAST, Neigh
 def worst_neighborhoods_in_year_of(df: DataFrame, year: int = 2018) -> DataFrame:
     """Largest delay per neighbourhood (NULL its own group) among calls dated in ``year``,
     worst first, NULL delays last."""
-    grouped = df.where(_in_year(year)).groupBy("Neighborhood").agg(F.max("Delay").alias("MaxDelay"))
+    dated = dated_in_year(df.select("Neighborhood", "Delay", "CallDate"), year)
+    grouped = dated.groupBy("Neighborhood").agg(F.max("Delay").alias("MaxDelay"))
     return grouped.orderBy(F.col("MaxDelay").desc_nulls_last(), F.col("Neighborhood"))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.dates import packed_month_day_date
+from cairn.functions.dates import PACKED_MONTH_DAY, DateSpec, with_parsed_dates
 from cairn.functions.numbers import strict_int
 from cairn.operators.aggregates import approx_quantiles_by, when_count
 from cairn.operators.relational import join_dimension, top_k, union_by_position
@@ -163,9 +163,8 @@ SELECT * FROM departure_delays WHERE {_SLICE_SQL}
 
 def decode_dates_of(df: DataFrame, year: int = 2024) -> DataFrame:
     """Replace the packed ``date`` by ``flight_date``, the calendar date in ``year``."""
-    return df.select(
-        packed_month_day_date("date", year).alias("flight_date"), "delay", "distance", "origin", "destination"
-    )
+    decoded = with_parsed_dates(df, [DateSpec("date", PACKED_MONTH_DAY, "flight_date", year)], drop_sources=True)
+    return decoded.select("flight_date", "delay", "distance", "origin", "destination")
 
 
 def decode_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -389,8 +388,6 @@ def delays_to_database(
     decode it to a calendar date in ``year``, append the rows to database table ``table`` and
     read the table back. Each run appends another copy."""
     raw = read_delimited(spark, csv_path, header=True, infer_types=True)
-    decoded = raw.withColumnRenamed("date", "flight_date").select(
-        packed_month_day_date("flight_date", year).alias("flight_date"), "delay", "distance", "origin", "destination"
-    )
+    decoded = decode_dates_of(raw, year)
     append_jdbc(decoded, url, table, user=user, password=password, driver=driver)
     return read_jdbc(spark, url, table, user=user, password=password, driver=driver)

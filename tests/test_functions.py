@@ -7,12 +7,18 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import (
+    LOOSE_US_DATE,
+    PACKED_MONTH_DAY,
+    US_DATE,
+    US_DATETIME_12H,
+    DateSpec,
     loose_us_date,
     packed_date_by_layout,
     packed_month_day_date,
     padded_text,
     us_date_ntz,
     us_datetime_12h_ntz,
+    with_parsed_dates,
 )
 from cairn.functions.numbers import celsius_to_whole_fahrenheit, int_div, strict_int, tiered_cost
 
@@ -115,3 +121,29 @@ def test_tiered_cost_applies_rate_to_whole_amount(spark):
     assert abs(got[1] - 112.65) < 1e-9
     assert got[2:4] == [0.0, 999 * 0.15]
     assert got[4] is None
+
+
+def test_parsed_columns_equal_single_expressions_and_keep_other_columns(spark):
+    rows = [
+        ("01/05/2018", "01/05/2018 12:30:00 PM", "1/4/2016", "1011245", 1),
+        ("02/30/2018", "13/05/2017 01:00:00 AM", "02/29/2017", "02301200", 2),
+        (None, "", "soon", "N/A", 3),
+    ]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, keep int")
+    specs = [
+        DateSpec("a", US_DATE, "a_ts"),
+        DateSpec("b", US_DATETIME_12H, "b_ts"),
+        DateSpec("c", LOOSE_US_DATE, "c_date"),
+        DateSpec("d", PACKED_MONTH_DAY, "d_date", 2024),
+    ]
+    parsed = with_parsed_dates(df, specs, drop_sources=True)
+    assert parsed.columns == ["keep", "a_ts", "b_ts", "c_date", "d_date"]
+    single = df.select(
+        "keep",
+        us_date_ntz("a"),
+        us_datetime_12h_ntz("b"),
+        loose_us_date("c"),
+        packed_month_day_date("d", 2024),
+    )
+    assert [tuple(r) for r in parsed.collect()] == [tuple(r) for r in single.collect()]
+    assert parsed.collect()[0][1:] == (dt.datetime(2018, 1, 5), dt.datetime(2018, 1, 5, 12, 30), dt.date(2016, 1, 4), dt.date(2024, 1, 1))
