@@ -77,6 +77,12 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_bag(job(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("job,sql", EXACT, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in EXACT])
+def test_job_matches_sql_on_tables_with_nulls_and_repeats(spark, data_root, job, sql):
+    odd = str(data_root / "odd")
+    assert_same_bag(job(spark, odd), odd, sql)
+
+
 TOP_K = [
     (fire.top_call_types, "count", fire.TOP_CALL_TYPE_COUNTS_SQL, "SELECT CallType, count(*) FROM fire_calls GROUP BY 1"),
     (fire.worst_delays, "Delay", fire.WORST_DELAY_VALUES_SQL, "SELECT Neighborhood, Delay FROM fire_calls"),
