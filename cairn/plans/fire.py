@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import US_DATE, US_DATETIME_12H, DateSpec, with_parsed_dates
-from cairn.operators.aggregates import approx_distinct_by
+from cairn.operators.aggregates import approx_distinct_by, approx_quantiles_by
 from cairn.operators.features import correlation_matrix, index_categories, label_table
 from cairn.operators.relational import conform_to_record, label_from_lookup, top_k
 from cairn.sinks.files import write_folder
@@ -347,6 +347,26 @@ SELECT Neighborhood, CAST(count(DISTINCT CallNumber) AS DOUBLE) AS calls FROM fi
 """
 
 
+def response_delay_percentiles_of(df: DataFrame) -> DataFrame:
+    """Per battalion and call year (NULL its own group, undated calls with a NULL year), the
+    approximate median and 90th-percentile response delay, each a delay of the group within
+    1% of the target rank. Quantile summaries merge across tasks, so a busy battalion costs
+    no more shuffle than a quiet one."""
+    dated = with_call_date(df.select("Battalion", "CallDate", "Delay"))
+    yearly = dated.select("Battalion", F.year(CALL_DATE).alias("year"), "Delay")
+    return approx_quantiles_by(yearly, ["Battalion", "year"], "Delay", [0.5, 0.9], ["p50", "p90"], accuracy=10000)
+
+
+def response_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return response_delay_percentiles_of(calls(spark, root))
+
+
+# The delays of each battalion and year, from which the percentiles are taken.
+RESPONSE_DELAYS_BY_BATTALION_YEAR_SQL = f"""
+SELECT Battalion, CAST(year({_DATED_SQL}) AS INTEGER) AS year, Delay FROM fire_calls WHERE Delay IS NOT NULL
+"""
+
+
 # -- neighbourhood and zip-code analysis ----------------------------------------------------
 
 

@@ -134,18 +134,31 @@ def test_approximate_distinct_counts_within_five_percent(spark, sf001, job, key,
         assert abs(got[k] - n) <= 0.05 * n and float(got[k]).is_integer(), (k, got[k], n)
 
 
+def _assert_quantiles_within_rank_error(got: dict, values_by_group: dict) -> None:
+    assert got.keys() == values_by_group.keys()
+    for group, values in values_by_group.items():
+        values.sort()
+        n = len(values)
+        for q, v in zip((0.5, 0.9), got[group]):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and any((q - 0.01) * n <= p <= (q + 0.01) * n + 1 for p in positions), (group, q, v)
+
+
 def test_approximate_quantiles_within_rank_error(spark, sf001):
     got = {r[0]: (r[1], r[2]) for r in flights.delay_approx_quantiles(spark, sf001).collect()}
     delays = collections.defaultdict(list)
     for origin, delay in sql_rows(sf001, "SELECT origin, delay FROM departure_delays WHERE delay IS NOT NULL"):
         delays[origin].append(delay)
-    assert got.keys() == delays.keys()
-    for origin, values in delays.items():
-        values.sort()
-        n = len(values)
-        for q, v in zip((0.5, 0.9), got[origin]):
-            positions = [i + 1 for i, x in enumerate(values) if x == v]
-            assert positions and any((q - 0.01) * n <= p <= (q + 0.01) * n + 1 for p in positions), (origin, q, v)
+    _assert_quantiles_within_rank_error(got, delays)
+
+
+def test_response_delay_percentiles_within_rank_error(spark, sf001):
+    got = {(r[0], r[1]): (r[2], r[3]) for r in fire.response_delay_percentiles(spark, sf001).collect()}
+    delays = collections.defaultdict(list)
+    for battalion, year, delay in sql_rows(sf001, fire.RESPONSE_DELAYS_BY_BATTALION_YEAR_SQL):
+        delays[(battalion, year)].append(float(f"{delay:.6g}"))
+    got = {k: tuple(float(f"{v:.6g}") for v in vs) for k, vs in got.items()}
+    _assert_quantiles_within_rank_error(got, delays)
 
 
 def test_seeded_records_follow_table_size(spark, sf001):
