@@ -2,7 +2,7 @@
 
 ``departure_delays`` has one row per scheduled departure: ``date`` is packed ``MMddHHmm``
 text without a year, ``delay`` is minutes (negative when early), ``distance`` miles.
-``airports`` is a small reference list (an IATA code may appear on several rows);
+``airports`` is a small lookup list of airports (an IATA code may appear on several rows);
 ``flight_summaries`` holds yearly passenger-flight counts per country pair, with the year
 only in the delivered file name.
 
