@@ -22,10 +22,15 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TABLE)
 
 
-def load_readings(spark: SparkSession, path: str) -> DataFrame:
+def load_readings(spark: SparkSession, path: str, *, sampling_ratio: float = 1.0) -> DataFrame:
     """JSON-lines readings with types taken from the data, bound by name (ignoring case) to
-    the 15-field device record; fails when a record field is absent from the input."""
-    return conform_to_record(read_json_lines(spark, path), DEVICE_RECORD_SCHEMA)
+    the 15-field device record; fails when a record field is absent from the input.
+
+    Types are inferred from all lines by default; on very large inputs a ``sampling_ratio``
+    below 1 infers from a share of them (a field seen in no sampled line then counts as absent).
+    """
+    raw = read_json_lines(spark, path, sampling_ratio=sampling_ratio)
+    return conform_to_record(raw, DEVICE_RECORD_SCHEMA)
 
 
 READINGS_SQL = """
