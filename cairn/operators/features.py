@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
@@ -59,7 +58,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], *, skip_invalid: bool
     vectors = assembler.transform(df).select("_features")
     matrix = Correlation.corr(vectors, "_features", "pearson").head()[0].toArray()
     rows = [(a, b, float(matrix[i][j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    rows = [(a, b, v if not math.isinf(v) else math.nan) for a, b, v in rows]
     schema = T.StructType(
         [
             T.StructField("feature_a", T.StringType(), False),
