@@ -176,3 +176,11 @@ def test_seeded_accounts_are_reproducible_and_partition_independent(spark):
     assert all(0 <= r[2] <= 999 for r in rows_a)
     assert sorted(map(tuple, generated.seeded_accounts(spark, 1001, 7).collect())) != rows_a
     assert a.where(F.col("uname").isNull() | F.col("usage").isNull()).count() == 0
+
+
+def test_partitioned_jdbc_read_needs_bounds_before_connecting(spark):
+    from cairn.sources.jdbc import read_jdbc
+
+    # Made up for the test: no database is contacted, the call fails on its arguments first.
+    with pytest.raises(ValueError, match="lower_bound"):
+        read_jdbc(spark, "jdbc:example://nowhere/db", "flight_delays", user="u", password="p", partition_column="delay")
