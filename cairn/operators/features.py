@@ -29,12 +29,33 @@ def index_categories(df: DataFrame, cols: Sequence[str], suffix: str = "Indexed"
     return out, models
 
 
-def label_table(spark: SparkSession, features: Sequence[str], models: Sequence[StringIndexerModel]) -> DataFrame:
-    """The fitted indexes as rows ``(feature, label, idx)``."""
+def index_categories_jointly(
+    df: DataFrame, cols: Sequence[str], suffix: str = "Indexed"
+) -> tuple[DataFrame, list[list[str]]]:
+    """Index several columns in one fitting pass, each by descending frequency over the rows
+    of ``df`` where it is not NULL; rows with a NULL in any of them are skipped when indexed.
+
+    Equal to :func:`index_categories` when only the last column can be NULL, with one
+    counting pass instead of one per column. Returns the indexed rows and the labels of each
+    column in index order.
+    """
+    indexer = StringIndexer(
+        inputCols=list(cols),
+        outputCols=[f"{c}{suffix}" for c in cols],
+        handleInvalid="skip",
+        stringOrderType="frequencyDesc",
+    )
+    model = indexer.fit(df)
+    return model.transform(df), [list(labels) for labels in model.labelsArray]
+
+
+def label_table(spark: SparkSession, features: Sequence[str], labels: Sequence[Sequence[str]]) -> DataFrame:
+    """Fitted indexes as rows ``(feature, label, idx)``; ``labels`` lists each feature's
+    labels in index order."""
     rows = [
         (feature, label, float(i))
-        for feature, model in zip(features, models)
-        for i, label in enumerate(model.labelsArray[0])
+        for feature, feature_labels in zip(features, labels)
+        for i, label in enumerate(feature_labels)
     ]
     schema = T.StructType(
         [

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.dates import US_DATE, US_DATETIME_12H, DateSpec, with_parsed_dates
 from cairn.operators.aggregates import approx_distinct_by, approx_quantiles_by
-from cairn.operators.features import correlation_matrix, index_categories, label_table
+from cairn.operators.features import correlation_matrix, index_categories_jointly, label_table
 from cairn.operators.relational import conform_to_record, label_from_lookup, top_k
 from cairn.sinks.files import write_folder
 from cairn.sinks.tables import ensure_database, publish_managed_table
@@ -386,6 +386,15 @@ SELECT Neighborhood, Zipcode, count(*) AS FireCallCounts FROM fire_calls GROUP B
 _CATEGORY_FEATURES = ("Neighborhood", "Zipcode")
 
 
+def _pairs_with_neighborhood(df: DataFrame) -> DataFrame:
+    """Neighbourhood-zip pairs with their call rows, pairs without a neighbourhood dropped.
+
+    On these pairs, ranking both columns in one pass (NULL zip codes ignored) equals ranking
+    the neighbourhoods first and then the zip codes of the pairs that kept a neighbourhood.
+    """
+    return neighborhood_zip_counts_of(df).where(F.col("Neighborhood").isNotNull())
+
+
 def category_indexes_of(df: DataFrame) -> DataFrame:
     """Frequency-rank indexes of neighbourhoods and zip codes over neighbourhood-zip pairs.
 
@@ -393,12 +402,8 @@ def category_indexes_of(df: DataFrame) -> DataFrame:
     neighbourhood dropped), zip codes by the number of remaining pairs with a zip code.
     Rows ``(feature, label, idx)``; ties by label text ascending.
     """
-    counts = neighborhood_zip_counts_of(df).persist()
-    try:
-        _, models = index_categories(counts, _CATEGORY_FEATURES)
-    finally:
-        counts.unpersist()
-    return label_table(df.sparkSession, _CATEGORY_FEATURES, models)
+    _, labels = index_categories_jointly(_pairs_with_neighborhood(df), _CATEGORY_FEATURES)
+    return label_table(df.sparkSession, _CATEGORY_FEATURES, labels)
 
 
 def category_indexes(spark: SparkSession, root: str) -> DataFrame:
@@ -440,12 +445,12 @@ def neighborhood_zip_correlation_of(df: DataFrame) -> DataFrame:
     the coefficients describe how pair frequency lines up with rank, not an association
     between neighbourhoods and zip codes.
     """
-    counts = neighborhood_zip_counts_of(df).persist()
+    pairs = _pairs_with_neighborhood(df).persist()
     try:
-        indexed, _ = index_categories(counts, _CATEGORY_FEATURES)
+        indexed, _ = index_categories_jointly(pairs, _CATEGORY_FEATURES)
         return correlation_matrix(indexed, ["NeighborhoodIndexed", "ZipcodeIndexed", "FireCallCounts"])
     finally:
-        counts.unpersist()
+        pairs.unpersist()
 
 
 def neighborhood_zip_correlation(spark: SparkSession, root: str) -> DataFrame:

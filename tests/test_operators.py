@@ -237,10 +237,20 @@ def test_index_categories_ranks_by_frequency_then_text(spark):
     # zip codes counted only over rows that kept a neighbourhood; '10' sorts before '9' as text
     assert models[1].labelsArray[0] == ["10", "9", "11"]
     assert indexed.count() == 5
-    table = {(r[0], r[1]): r[2] for r in features.label_table(spark, ["n", "z"], models).collect()}
+    labels = [m.labelsArray[0] for m in models]
+    table = {(r[0], r[1]): r[2] for r in features.label_table(spark, ["n", "z"], labels).collect()}
     assert table[("n", "a")] == 0.0 and table[("z", "11")] == 2.0
 
 
+def test_joint_indexing_equals_sequential_when_only_the_last_column_has_nulls(spark):
+    rows = [("b", 10), ("a", 10), ("a", 9), ("c", None), ("b", 9), ("a", 11), ("d", 12)]
+    df = spark.createDataFrame(rows, "n string, z int")
+    one_by_one, models = features.index_categories(df, ["n", "z"])
+    jointly, labels = features.index_categories_jointly(df, ["n", "z"])
+    assert labels == [m.labelsArray[0] for m in models]
+    assert sorted(map(tuple, jointly.collect())) == sorted(map(tuple, one_by_one.collect()))
+
+
 def test_correlation_matrix_matches_numpy_and_flags_constant_columns(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=200)
