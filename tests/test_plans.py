@@ -132,3 +132,10 @@ def test_top_k_reports_avoid_a_full_sort(spark, sf001, job):
 def test_grouped_work_is_combined_before_the_shuffle(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     assert "partial_" in plan
+
+
+def test_global_mean_reuses_the_grouped_shuffle_at_run_time(spark, sf001):
+    df = devices.high_co2_countries(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
