@@ -22,7 +22,7 @@ from cairn.tables import read_table
 GRAM = 4
 SPAN = 24
 BUCKET_BITS = 18
-LOWEST_RATIO = -0.45
+LOWEST_RATIO = -0.55
 # Trusted documents are taken from at most this many labelled ones, so that their ids can be
 # sent to every task; beyond it, those with the smallest id hashes count.
 MAX_TRUSTED = 500_000
