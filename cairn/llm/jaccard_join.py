@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,14 +93,15 @@ def set_members(docs: DataFrame) -> DataFrame:
 
 
 def _column_blocks(docs: DataFrame, blocks: int) -> DataFrame:
-    """The matrix cut into blocks of columns: ``(block, rows, owners, columns)``.
+    """The matrix cut into blocks of columns: ``(block, part, rows, owners, columns)``. ``part``
+    numbers the part of the corpus, a few million n-grams, that the task cut at a time.
 
     ``columns`` holds ascending n-gram hashes, packed, and ``owners`` the position in ``rows``
     of each one's row. An n-gram found in several rows of a part of the corpus is sent once,
     marked as shared, so a frequent one takes no more room than a rare one.
     """
 
-    def pack(rows: list[np.ndarray], sizes: list[np.ndarray], grams: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def pack(part: int, rows: list[np.ndarray], sizes: list[np.ndarray], grams: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         every, size = np.concatenate(rows), np.concatenate(sizes)
         _, first = np.unique(every, return_index=True)
         kept = np.zeros(len(every), dtype=bool)
@@ -118,47 +120,65 @@ def _column_blocks(docs: DataFrame, blocks: int) -> DataFrame:
         block = ((gram >> np.uint64(16)) * np.uint64(blocks)) >> np.uint64(32)
         edges = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
         for b in np.flatnonzero(np.diff(edges)):
-            part, who = gram[edges[b] : edges[b + 1]], owner[edges[b] : edges[b + 1]]
+            some, who = gram[edges[b] : edges[b + 1]], owner[edges[b] : edges[b + 1]]
             used, position = np.unique(who, return_inverse=True)
             # Differences have few significant bytes; grouped by significance they compress well.
-            steps = np.diff(part, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+            steps = np.diff(some, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
             names = np.where(used == _SHARED, 0, every[np.minimum(used, len(every) - 1)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(b)]), pa.array([names.tobytes()]), pa.array([position.astype(np.uint16).tobytes()]), pa.array([steps])],
-                names=["block", "rows", "owners", "columns"],
+                [
+                    pa.array([int(b)]), pa.array([part]), pa.array([names.tobytes()]),
+                    pa.array([position.astype(np.uint16).tobytes()]), pa.array([steps]),
+                ],
+                names=["block", "part", "rows", "owners", "columns"],
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, sizes, grams, held = [], [], [], 0
+        part = TaskContext.get().partitionId() << 32
         for batch in batches:
             for _, size, gram, prints in document_sets(batch.column(0)):
                 if held and (held + len(gram) > COLUMN_BLOCK or sum(map(len, rows)) + len(size) >= _SHARED):
-                    yield from pack(rows, sizes, grams)
+                    yield from pack(part, rows, sizes, grams)
+                    part += 1
                     rows, sizes, grams, held = [], [], [], 0
                 rows.append(prints)
                 sizes.append(size)
                 grams.append(gram)
                 held += len(gram)
         if rows:
-            yield from pack(rows, sizes, grams)
+            yield from pack(part, rows, sizes, grams)
 
-    return docs.select("text").mapInArrow(run, "block long, rows binary, owners binary, columns binary")
+    return docs.select("text").mapInArrow(run, "block long, part long, rows binary, owners binary, columns binary")
 
 
-def _own_columns(part: pa.Table) -> pa.Table:
-    """How many n-grams of a block of columns each row has to itself."""
-    grams, rows = [], []
-    for names, owners, columns in zip(*(part[c].to_pylist() for c in ("rows", "owners", "columns"))):
+def _own_columns(block: pa.Table) -> pa.Table:
+    """How many n-grams of a block of columns each row has to itself: one packed list for each
+    part of the corpus, so that the number of rows sent on does not grow with the blocks."""
+    grams, rows, parts = [], [], []
+    for i, (names, owners, columns) in enumerate(zip(*(block[c].to_pylist() for c in ("rows", "owners", "columns")))):
         steps = np.frombuffer(columns, dtype=np.uint8).reshape(8, -1).T
         grams.append(np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64))
         rows.append(np.frombuffer(names, dtype=np.int64)[np.frombuffer(owners, dtype=np.uint16)])
-    gram, row = np.concatenate(grams), np.concatenate(rows)
+        parts.append(np.full(len(rows[-1]), i, dtype=np.int32))
+    gram, row, part = np.concatenate(grams), np.concatenate(rows), np.concatenate(parts)
     order = np.argsort(gram)
-    gram, row = gram[order], row[order]
+    gram, row, part = gram[order], row[order], part[order]
     starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
-    alone = np.minimum.reduceat(row, starts) == np.maximum.reduceat(row, starts)
-    names, counts = np.unique(row[starts[alone]], return_counts=True)
-    return pa.table({"row": names, "own": counts})
+    alone = starts[(np.minimum.reduceat(row, starts) == np.maximum.reduceat(row, starts)) & (row[starts] != 0)]
+    packed = []
+    for i in range(block.num_rows):
+        names, counts = np.unique(row[alone[part[alone] == i]], return_counts=True)
+        packed.append((names.tobytes(), counts.astype(np.uint32).tobytes()))
+    return pa.table({"part": block["part"], "rows": [r for r, _ in packed], "counts": [c for _, c in packed]})
+
+
+def _sum_own(part: pa.Table) -> pa.Table:
+    """The counts of one part of the corpus, summed over the blocks of columns."""
+    rows = np.frombuffer(b"".join(part["rows"].to_pylist()), dtype=np.int64)
+    counts = np.frombuffer(b"".join(part["counts"].to_pylist()), dtype=np.uint32)
+    names, which = np.unique(rows, return_inverse=True)
+    return pa.table({"row": names, "own": np.bincount(which, counts, minlength=len(names)).astype(np.int64)})
 
 
 def possible_rows(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -166,7 +186,8 @@ def possible_rows(docs: DataFrame, members: DataFrame) -> DataFrame:
     the key of one document that has it."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // (WORD_BYTES * COLUMN_BLOCK)) + 1
-    own = _column_blocks(docs, blocks).groupBy("block").applyInArrow(_own_columns, "row long, own long")
+    own = _column_blocks(docs, blocks).groupBy("block").applyInArrow(_own_columns, "part long, rows binary, counts binary")
+    own = own.groupBy("part").applyInArrow(_sum_own, "row long, own long")
     own = own.groupBy("row").agg(F.sum("own").alias("own"))
     rows = members.where("row IS NOT NULL").groupBy("row").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
     enough = 100 * (F.col("n") - F.coalesce("own", F.lit(0))) >= SIMILAR_PERCENT * F.col("n")
