@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest lookup, in rows, that is shipped whole to every task instead of being shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def conform_to_record(df: DataFrame, record: T.StructType) -> DataFrame:
     """Bind ``df`` to a record layout by field name, ignoring case.
@@ -26,47 +23,20 @@ def conform_to_record(df: DataFrame, record: T.StructType) -> DataFrame:
     return df.to(record)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; stops counting once the limit is passed."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Column,
-    how: str = "inner",
-    *,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a large fact table to a dimension table.
-
-    The dimension is broadcast (no shuffle of the facts) only after its row count is checked
-    against ``max_broadcast_rows``; a larger dimension is left to Spark's shuffle join, whose
-    skew handling (adaptive execution) splits hot keys.
-    """
-    side = F.broadcast(dimension) if fits_broadcast(dimension, max_broadcast_rows) else dimension
-    return facts.join(side, on, how)
-
-
 def label_from_lookup(
     spark: SparkSession,
     df: DataFrame,
     key: str,
     rows: Sequence[tuple],
     schema: T.StructType | str,
-    *,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Inner-join ``df`` to a small lookup given as local rows, on column ``key``.
 
     Rows of ``df`` whose key is NULL or absent from the lookup are left out; a key listed
-    twice gives two rows. The lookup's size is known on the driver, so it is broadcast when
-    it has at most ``max_broadcast_rows`` rows.
+    twice gives two rows. Spark knows the lookup's size and broadcasts it if it is small.
     """
     lookup = spark.createDataFrame(list(rows), schema)
-    side = F.broadcast(lookup) if len(rows) <= max_broadcast_rows else lookup
-    return df.join(side, key, "inner")
+    return df.join(lookup, key, "inner")
 
 
 def union_by_position(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,15 +56,17 @@ def filter_records(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series]
     """Keep the records for which the caller's ``predicate`` holds.
 
     ``predicate`` receives a batch of whole records as a pandas DataFrame and returns one
-    boolean per record. Runs in one pass over each partition; the schema is unchanged.
+    boolean per record. Runs in one pass over each partition; kept records are unchanged, also
+    values that pandas can't hold exactly.
     """
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mask = pd.Series(predicate(batch), index=batch.index).fillna(False).astype(bool)
-            yield batch[mask.to_numpy()]
+            records = batch.to_pandas()
+            mask = pd.Series(predicate(records), index=records.index).fillna(False).astype(bool)
+            yield batch.filter(pa.array(mask.to_numpy()))
 
-    return df.mapInPandas(keep, schema=df.schema)
+    return df.mapInArrow(keep, schema=df.schema)
 
 
 def map_records(

@@ -119,7 +119,7 @@ def cubed_usage_of(df: DataFrame, *, vectorised: bool = True, name: str = "cubed
     """Each account's usage cubed by the SQL function ``name``, called from SQL text."""
     spark = df.sparkSession
     fn = register_cubed(spark, name, vectorised=vectorised)
-    with session_view(df.select("uid", "usage"), "usage_accounts", replace=True) as view:
+    with session_view(df.select("uid", "usage"), "usage_accounts") as view:
         return spark.sql(f"SELECT uid, usage, {fn}(CAST(usage AS BIGINT)) AS usage_cubed FROM {view}")
 
 
@@ -142,7 +142,7 @@ def range_cubes_for(spark: SparkSession, start: int, end: int, *, vectorised: bo
     """Integers ``start`` to ``end - 1`` and their cubes, through the SQL function ``cubed``
     over session view ``udf_tests``; cubes beyond the 64-bit range are NULL."""
     fn = register_cubed(spark, "cubed", vectorised=vectorised)
-    with session_view(integer_range(spark, start, end), "udf_tests", replace=True) as view:
+    with session_view(integer_range(spark, start, end), "udf_tests") as view:
         return spark.sql(f"SELECT id, {fn}(id) AS id_cubed FROM {view}")
 
 

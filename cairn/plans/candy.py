@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.aggregates import count_values_by, mean_from_partials
-from cairn.sources.files import read_delimited
+from cairn.sources.files import DISTINCT_EMPTY_STRINGS, read_delimited
 from cairn.tables import read_table
 
 TABLE = "candy_counts"
@@ -24,7 +24,7 @@ def counts_by_state_color_of(df: DataFrame) -> DataFrame:
 
 def counts_by_state_color_from_text(spark: SparkSession, path: str) -> DataFrame:
     """:func:`counts_by_state_color_of` over delimited text with a header and inferred types."""
-    return counts_by_state_color_of(read_delimited(spark, path, header=True, infer_types=True))
+    return counts_by_state_color_of(read_delimited(spark, path, infer_types=True, null_value=DISTINCT_EMPTY_STRINGS))
 
 
 COUNTS_BY_STATE_COLOR_SQL = """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cairn.operators.aggregates import approx_distinct_by, groups_above_global_mean, latest_per_key
 from cairn.operators.relational import conform_to_record
@@ -22,15 +23,17 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TABLE)
 
 
-def load_readings(spark: SparkSession, path: str, *, sampling_ratio: float = 1.0) -> DataFrame:
-    """JSON-lines readings with types taken from the data, bound by name (ignoring case) to
-    the 15-field device record; fails when a record field is absent from the input.
+def load_readings(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines readings bound by name (ignoring case) to the 15-field device record; fails
+    when a record field is absent from the input.
 
-    Types are inferred from all lines by default; on very large inputs a ``sampling_ratio``
-    below 1 infers from a share of them (a field seen in no sampled line then counts as absent).
+    The input tells which fields it has and how they are spelt; types are those of the record,
+    so a field that is null on every line stays null.
     """
-    raw = read_json_lines(spark, path, sampling_ratio=sampling_ratio)
-    return conform_to_record(raw, DEVICE_RECORD_SCHEMA)
+    record = {field.name.lower(): field.dataType for field in DEVICE_RECORD_SCHEMA.fields}
+    names = [name for name in read_json_lines(spark, path).columns if name.lower() in record]
+    schema = T.StructType([T.StructField(name, record[name.lower()]) for name in names])
+    return conform_to_record(read_json_lines(spark, path, schema=schema), DEVICE_RECORD_SCHEMA)
 
 
 READINGS_SQL = """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cairn.functions.dates import PACKED_MONTH_DAY, DateSpec, with_parsed_dates
 from cairn.functions.numbers import strict_int
 from cairn.operators.aggregates import approx_quantiles_by, when_count
-from cairn.operators.relational import join_dimension, top_k, union_by_position
+from cairn.operators.relational import top_k, union_by_position
 from cairn.sinks.files import write_folder
 from cairn.sinks.jdbc import append_jdbc
 from cairn.sinks.tables import drop_table, ensure_database, publish_external_table, publish_managed_table
@@ -75,7 +75,7 @@ def route_delays_top_of(
     """The ``k`` worst delays above ``threshold`` minutes on one route, from SQL text over
     the session view with the route and threshold as parameters; equal delays are ordered by
     date text."""
-    with session_view(df, DEPARTURES_VIEW, replace=True) as view:
+    with session_view(df, DEPARTURES_VIEW) as view:
         return df.sparkSession.sql(
             f"SELECT date, delay, origin, destination FROM {view} "
             "WHERE delay > :threshold AND origin = :origin AND destination = :destination "
@@ -127,7 +127,7 @@ def enriched_slice_of(delays: DataFrame, airports: DataFrame) -> DataFrame:
     """The delayed route slice with the origin airport's city. Every airport row with the
     origin's code matches, so a code listed three times gives three rows."""
     slice_ = delayed_route_slice(delays)
-    joined = join_dimension(slice_, airports, slice_["origin"] == airports["IATA"])
+    joined = slice_.join(airports, slice_["origin"] == airports["IATA"])
     return joined.select("City", "date", "delay", "distance", "destination")
 
 

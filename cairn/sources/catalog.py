@@ -16,16 +16,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 @contextmanager
-def session_view(df: DataFrame, name: str, *, replace: bool = False) -> Iterator[str]:
+def session_view(df: DataFrame, name: str) -> Iterator[str]:
     """Name ``df`` as session view ``name`` for SQL text run inside the block.
 
-    Without ``replace`` the view must not exist yet. SQL run inside the block is analysed
+    Fails if the session has a view of that name, so no view of the caller's is lost. SQL run inside the block is analysed
     there, so its DataFrames stay valid after the block drops the view again.
     """
-    if replace:
-        df.createOrReplaceTempView(name)
-    else:
-        df.createTempView(name)
+    df.createTempView(name)
     try:
         yield name
     finally:

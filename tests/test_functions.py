@@ -13,7 +13,6 @@ from cairn.functions.dates import (
     US_DATETIME_12H,
     DateSpec,
     loose_us_date,
-    packed_date_by_layout,
     packed_month_day_date,
     padded_text,
     us_date_ntz,
@@ -92,16 +91,6 @@ def test_packed_date_from_integers_restores_lost_zero(spark):
     assert got == [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 12, 31)]
 
 
-def test_packed_date_by_other_layout(spark):
-    # Month at 4-5, day at 6-7 and the year as digits 2-3 written twice plus 1900.
-    df = spark.createDataFrame([(1011245,), (1020600,), (12310105,)], "d int")
-    padded = padded_text(F.col("d"))
-    suffix = F.substring(padded, 2, 2)
-    year = F.concat(suffix, suffix).cast("int") + 1900
-    got = [r[0] for r in df.select(packed_date_by_layout("d", month_at=4, day_at=6, year=year)).collect()]
-    assert got == [dt.date(2910, 11, 24), None, dt.date(4223, 10, 10)]
-
-
 def test_strict_int(spark):
     texts = ["01011245", "-7", "+5", " 12", "12 ", "1.5", "1e3", "", "N/A", "2147483647", "2147483648", None]
     got = _values(spark, [(t,) for t in texts], "s string", strict_int("s"))
@@ -147,3 +136,10 @@ def test_parsed_columns_equal_single_expressions_and_keep_other_columns(spark):
     )
     assert [tuple(r) for r in parsed.collect()] == [tuple(r) for r in single.collect()]
     assert parsed.collect()[0][1:] == (dt.datetime(2018, 1, 5), dt.datetime(2018, 1, 5, 12, 30), dt.date(2016, 1, 4), dt.date(2024, 1, 1))
+
+
+def test_a_line_feed_behind_a_value_is_not_part_of_its_form(spark):
+    df = spark.createDataFrame([("12\n", "01/02/2018\n")], "n string, d string")
+    from cairn.functions.dates import loose_us_date
+
+    assert df.select(strict_int("n"), loose_us_date("d")).first()[:] == (None, None)

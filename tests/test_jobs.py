@@ -185,15 +185,15 @@ def test_years_and_months_are_ordered(spark, sf001):
 
 def test_temperature_fixture(spark):
     rows = [(1, t, c, "green") for t, c in enumerate([35, 36, 32, 30, 40, 42, 38])]
-    rows += [(2, t, c, "red") for t, c in enumerate([31, 32, 34, 55, 56])]
+    rows += [(2, t, c, "red") for t, c in enumerate([12, 44, -3])]
     rows += [(1, 3, 30, "green"), (3, 0, None, "red")]  # a redelivery and a device without temperature
     df = spark.createDataFrame(rows, "device_id long, timestamp long, temp long, lcd string")
     f = {r[0]: (r[1], r[2]) for r in temperatures.fahrenheit_arrays_of(df).collect()}
-    assert f == {1: ([35, 36, 32, 30, 40, 42, 38], [95, 96, 89, 86, 104, 107, 100]), 2: ([31, 32, 34, 55, 56], [87, 89, 93, 131, 132])}
+    assert f == {1: ([35, 36, 32, 30, 40, 42, 38], [95, 96, 89, 86, 104, 107, 100]), 2: ([12, 44, -3], [53, 111, 27])}
     means = {r[0]: (r[1], r[2]) for r in temperatures.mean_fahrenheit_of(df).collect()}
-    assert means == {1: (7, 96), 2: (5, 105)}
+    assert means == {1: (7, 96), 2: (3, 62)}
     assert {r[0]: r[2] for r in temperatures.has_threshold_of(df).collect()} == {1: True, 2: False}
-    assert {r[0]: r[2] for r in temperatures.high_readings_of(df).collect()} == {1: [40, 42], 2: [55, 56]}
+    assert {r[0]: r[2] for r in temperatures.high_readings_of(df).collect()} == {1: [40, 42], 2: [44]}
     sets = {r[0]: (r[1], r[2]) for r in temperatures.lcd_set_ops_of(df).collect()}
     assert sets[1] == ([], [30, 32, 35, 36, 38, 40, 42]) and 3 not in sets
 
@@ -252,11 +252,11 @@ def test_candy_fixture(spark):
 
 
 def test_blog_fixture(spark):
-    rows = [(1, "Bello", "Ostraquen", 4535), (4, "Zumi", "Kal", 10000), (5, None, "Ostdarren", 40578), (6, "Ulpe", "Vey", None)]
+    rows = [(12, "Ife", "Sol", None), (7, "Tam", "Oke", 10001), (9, None, "Reed", 10000), (2, "Quill", "", -3)]
     df = spark.createDataFrame(rows, "Id long, First string, Last string, Hits int")
-    assert [r["newCol"] for r in blogs.big_hitters_of(df).collect()] == [False, False, True, None]
-    assert [r[0] for r in blogs.author_tags_of(df).collect()] == ["Bello_Ostraquen_1", "Zumi_Kal_4", None, "Ulpe_Vey_6"]
-    assert [r[0] for r in blogs.hits_doubled_of(df).collect()] == [9070, 20000, 81156, None]
+    assert [r["newCol"] for r in blogs.big_hitters_of(df).collect()] == [None, True, False, False]
+    assert [r[0] for r in blogs.author_tags_of(df).collect()] == ["Ife_Sol_12", "Tam_Oke_7", None, "Quill__2"]
+    assert [r[0] for r in blogs.hits_doubled_of(df).collect()] == [None, 20002, 20000, -6]
 
 
 def test_flight_fixture(spark):

@@ -34,16 +34,6 @@ def test_conform_to_record_fails_on_missing_field(spark):
         relational.conform_to_record(spark.createDataFrame([(1,)], "id bigint"), record)
 
 
-def test_join_dimension_broadcasts_only_a_checked_small_side(spark):
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "key long, name string")
-    small = relational.join_dimension(facts, dim, facts["k"] == dim["key"])
-    assert sorted(r["name"] for r in small.collect()) == ["a", "b", "c"]
-    assert "BroadcastHashJoin" in _plan(small)
-    big = relational.join_dimension(facts, dim, facts["k"] == dim["key"], max_broadcast_rows=2)
-    assert sorted(r["name"] for r in big.collect()) == ["a", "b", "c"]
-
-
 def test_label_from_lookup_repeats_rows_for_repeated_keys_and_drops_misses(spark):
     df = spark.createDataFrame([("r1", 2), ("r2", 3), ("r3", None), ("r4", 9), ("r1", 2)], "RowID string, p int")
     out = relational.label_from_lookup(spark, df, "p", [(2, "two"), (3, "three"), (3, "tres")], "p int, name string")
@@ -81,12 +71,12 @@ def test_count_values_by_counts_values_not_rows_or_sums(spark):
 
 
 def test_mean_from_partials_equals_avg_and_ignores_partitioning(spark):
-    rows = [("Avel", 20), ("Brisk", 31), ("Corra", 30), ("Dunn", 35), ("Avel", 25), ("Nobody", None)]
-    df = spark.createDataFrame(rows, "name string, age bigint")
+    rows = [("north", 7), (None, 1), ("south", -4), ("north", 8), ("south", None), ("east", None), ("north", 12)]
+    df = spark.createDataFrame(rows, "site string, load bigint")
     for parts in (1, 3, 6):
-        got = {r[0]: r[1] for r in aggregates.mean_from_partials(df.repartition(parts), ["name"], "age", "m").collect()}
-        assert got == {"Avel": 22.5, "Brisk": 31.0, "Corra": 30.0, "Dunn": 35.0, "Nobody": None}
-    avg = {r[0]: r[1] for r in df.groupBy("name").agg(F.avg("age")).collect()}
+        got = {r[0]: r[1] for r in aggregates.mean_from_partials(df.repartition(parts), ["site"], "load", "m").collect()}
+        assert got == {"north": 9.0, None: 1.0, "south": -4.0, "east": None}
+    avg = {r[0]: r[1] for r in df.groupBy("site").agg(F.avg("load")).collect()}
     assert avg == got
 
 
@@ -126,10 +116,10 @@ def test_approx_quantiles_by_returns_group_values_within_rank_error(spark):
 
 def test_token_counts_keeps_empty_tokens_case_and_tabs(spark):
     # Made-up lines: doubled and edge spaces, a blank line, a tab and mixed case.
-    lines = ["hello world", "hello  Spark", " hello", "", "a\tb", "Spark spark"]
+    lines = ["one  two", " Two", "", "two\tone", "one "]
     df = spark.createDataFrame([(s,) for s in lines], "value string")
     got = {r[0]: r[1] for r in aggregates.token_counts(df, "value").collect()}
-    assert got == {"hello": 3, "world": 1, "": 3, "Spark": 2, "spark": 1, "a\tb": 1}
+    assert got == {"one": 2, "two": 1, "": 4, "Two": 1, "two\tone": 1}
 
 
 # -- arrays ----------------------------------------------------------------------------------
@@ -139,7 +129,7 @@ def _readings(spark):
     rows = [
         (1, t, c)
         for t, c in enumerate([35, 36, 32, 30, 40, 42, 38])
-    ] + [(2, t, c) for t, c in enumerate([31, 32, 34, 55, 56])] + [(3, 0, None), (2, 9, None), (4, 0, -3)]
+    ] + [(2, t, c) for t, c in enumerate([12, 44, -3])] + [(3, 0, None), (2, 9, None), (4, 0, -3)]
     return spark.createDataFrame(rows, "device_id long, ts long, temp long")
 
 
@@ -162,10 +152,10 @@ def test_ordered_array_and_higher_order_functions(spark):
     )
     got = {r["device_id"]: r for r in out.collect()}
     assert got[1]["f"] == [95, 96, 89, 86, 104, 107, 100]
-    assert got[2]["f"] == [87, 89, 93, 131, 132]
-    assert got[1]["high"] == [40, 42] and got[2]["high"] == [55, 56]
+    assert got[2]["f"] == [53, 111, 27]
+    assert got[1]["high"] == [40, 42] and got[2]["high"] == [44]
     assert got[1]["has38"] is True and got[2]["has38"] is False
-    assert got[1]["mean_f"] == 96 and got[2]["mean_f"] == 105
+    assert got[1]["mean_f"] == 96 and got[2]["mean_f"] == 62
     assert got[4]["f"] == [27] and got[4]["high"] == []
     assert 3 not in got
 
@@ -261,3 +251,9 @@ def test_correlation_matrix_matches_numpy_and_flags_constant_columns(spark):
     assert math.isclose(got[("x", "y")], float(np.corrcoef(x, y)[0, 1]), rel_tol=1e-9)
     assert got[("x", "x")] == 1.0 and got[("y", "x")] == got[("x", "y")]
     assert math.isnan(got[("x", "c")])
+
+
+def test_filter_records_keeps_large_integers_beside_nulls(spark):
+    df = spark.createDataFrame([(9007199254740993, 1), (None, 2), (5, 3)], "big long, k int")
+    kept = udfs.filter_records(df, lambda rows: rows["k"] < 3).collect()
+    assert sorted(r["k"] for r in kept) == [1, 2] and {r["big"] for r in kept} == {9007199254740993, None}

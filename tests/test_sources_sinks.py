@@ -62,13 +62,13 @@ def test_tab_separated_with_quoted_comma_and_empty_field(spark, scratch):
 def test_json_lines_with_schema_and_inferred(spark, scratch):
     # Made-up records: a bad type, a null array element and a missing field.
     text = (
-        '{"Id": 1, "First": "Ulpe", "Hits": 4535, "Campaigns": ["twitter", null]}\n'
+        '{"Id": 1, "First": "", "Hits": -8, "Campaigns": [null, "spring sale", ""]}\n'
         '{"Id": 2, "First": null, "Hits": "many", "Campaigns": []}\n'
         '{"Id": 3, "Hits": 7}\n'
     )
     path = _write(f"{scratch}/b.json", text)
     df = files.read_json_lines(spark, path, schema="Id bigint, First string, Hits int, Campaigns array<string>")
-    assert [tuple(r) for r in df.collect()] == [(1, "Ulpe", 4535, ["twitter", None]), (2, None, None, []), (3, None, 7, None)]
+    assert [tuple(r) for r in df.collect()] == [(1, "", -8, [None, "spring sale", ""]), (2, None, None, []), (3, None, 7, None)]
     inferred = files.read_json_lines(spark, path)
     assert inferred.columns == ["Campaigns", "First", "Hits", "Id"]
 
@@ -183,3 +183,27 @@ def test_partitioned_jdbc_read_needs_bounds_before_connecting(spark):
     # Made up for the test: no database is contacted, the call fails on its arguments first.
     with pytest.raises(ValueError, match="lower_bound"):
         read_jdbc(spark, "jdbc:example://nowhere/db", "flight_delays", user="u", password="p", partition_column="delay")
+
+
+def test_text_lines_end_only_at_line_feeds(spark, scratch):
+    _write(f"{scratch}/cr/a.txt", "one\rtwo\r\nthree")
+    assert sorted(r[0] for r in files.read_text_lines(spark, f"{scratch}/cr").collect()) == ["one\rtwo\r", "three"]
+
+
+def test_session_view_leaves_a_view_of_the_caller_alone(spark):
+    from cairn.sources.catalog import session_view
+
+    spark.range(3).createOrReplaceTempView("callers_view")
+    with pytest.raises(Exception, match="callers_view"):
+        with session_view(spark.range(1), "callers_view"):
+            pass
+    assert spark.table("callers_view").count() == 3
+
+
+def test_readings_with_a_field_that_is_null_on_every_line(spark, scratch):
+    from cairn.plans.devices import load_readings
+    from cairn.tables import DEVICE_RECORD_SCHEMA
+
+    record = ", ".join(f'"{name}": null' for name in DEVICE_RECORD_SCHEMA.names)
+    path = _write(f"{scratch}/nulls.json", "{" + record + "}\n")
+    assert [tuple(r) for r in load_readings(spark, path).collect()] == [(None,) * 15]
