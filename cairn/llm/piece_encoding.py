@@ -7,7 +7,8 @@ minus infinity, which is a product of matrices over (max, +). Long texts are cut
 A chunk's matrix says from which last piece before its start which last piece before its end is
 reached; here a row is a set of bits, since weights are 0 or minus infinity. The matrices of a
 text are combined to find the pieces at all chunk borders, and then every chunk is encoded on
-its own. Pieces never run on into a new word, so whole words inside a chunk need one lookup.
+its own. Pieces never run on into a new word, so whole words inside a chunk are encoded by
+SentencePiece itself, each different word once; only words cut by a border need the path.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 # A word with the blanks before it.
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
-MAX_KEPT_WORDS = 1_000_000
+MAX_KEPT_WORDS = 300_000
 
 # A border state: where the last piece before a border ends, and that piece; None at the start
 # of a word, where nothing before matters.
@@ -97,20 +98,14 @@ class PieceLattice:
             state = found[state][1]
         return [i for piece in reversed(pieces) for i in self.ids(piece)]
 
-    def word(self, word: str) -> list[int]:
-        """Ids of a whole word: the path from its start to its only state at the end."""
-        known = self._words.get(word)
-        if known is None:
-            if len(self._words) >= MAX_KEPT_WORDS:
-                self._words.clear()
-            found = self.reach(word, len(word), {(0, None): 1})
-            end = next(state for state in found if state[0] == len(word))
-            pieces, state = [], end
-            while state[1] is not None:
-                pieces.append(state[1])
-                state = found[state][1]
-            known = self._words[word] = [i for piece in reversed(pieces) for i in self.ids(piece)]
-        return known
+    def words(self, text: str, start: int = 0, end: int | None = None) -> list[int]:
+        """Ids of the whole words in ``text[start:end]``, each different word encoded once."""
+        words = WORD.findall(text, start, len(text) if end is None else end)
+        new = [word for word in dict.fromkeys(words) if word not in self._words]
+        if len(self._words) + len(new) > MAX_KEPT_WORDS:
+            self._words, new = {}, list(dict.fromkeys(words))
+        self._words.update(zip(new, self._plain.encode(new, num_threads=1)))
+        return [i for word in words for i in self._words[word]]
 
     def states(self, text: str, at: int) -> list[State]:
         """All states that a path may have at a border."""
@@ -174,8 +169,7 @@ def encode_chunk(lattice: PieceLattice, text: str, entry: State, leave: State) -
     if entry[0] < first:
         found = lattice.reach(text, first, {entry: 1})
         ids += lattice.path(text, entry, next(s for s in found if s[0] == first))
-    for word in WORD.findall(text, first, last):
-        ids += lattice.word(word)
+    ids += lattice.words(text, first, last)
     if leave != (last, None) and leave[0] > last:
         ids += lattice.path(text, (last, None), leave)
     return ids
@@ -223,7 +217,7 @@ def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(content.value)
         for batch in batches:
-            ids = [[i for word in WORD.findall(text) for i in lattice.word(word)] for text in batch["part"].to_pylist()]
+            ids = [lattice.words(text) for text in batch["part"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["chunk"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "chunk", "ids"]
             )
