@@ -31,7 +31,16 @@ MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 # A word with the blanks before it.
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
-MAX_KEPT_WORDS = 300_000
+MAX_KEPT_WORDS = 150_000
+# Texts held as Python objects at a time; batches of long texts would take hundreds of MB.
+SLICE_ROWS = 64
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
 
 # A border state: where the last piece before a border ends, and that piece; None at the start
 # of a word, where nothing before matters.
@@ -216,7 +225,7 @@ def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(content.value)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [lattice.words(text) for text in batch["part"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["chunk"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "chunk", "ids"]
@@ -224,7 +233,7 @@ def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(content.value)
-        for batch in batches:
+        for batch in _slices(batches):
             found = []
             for number, part in zip(batch["chunk"].to_pylist(), batch["part"].to_pylist()):
                 start, end, place = _inner(number, part, chunk)
@@ -241,7 +250,7 @@ def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
 
     def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(content.value)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = []
             for number, part, *ends in zip(*(batch[c].to_pylist() for c in ("chunk", "part", "entry", "leave"))):
                 place = _inner(number, part, chunk)[2]
@@ -268,7 +277,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         written = [
             bytes([int(p.piece[1:-1], 16)]) if p.type == p.BYTE else p.piece.replace(BLANK, " ").encode() for p in proto.pieces
         ]
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [b"".join([written[i] for i in ids]).decode("utf-8", "replace") for ids in batch["ids"].to_pylist()]
             # The model puts a blank before every text.
             texts = [t if n else t[1:] for n, t in zip(batch["chunk"].to_pylist(), texts)]
