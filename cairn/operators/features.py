@@ -1,89 +1,50 @@
-"""Feature preparation and statistics: category indexing, vector assembly, correlation."""
+"""Statistics over features: ranks of categories and correlations."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def index_categories(df: DataFrame, cols: Sequence[str], suffix: str = "Indexed") -> tuple[DataFrame, list[StringIndexerModel]]:
-    """Index each column in turn to 0-based doubles by descending frequency.
+def category_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each column's values, as text, ranked by descending frequency: ``(feature, label, idx)``.
 
-    Values are indexed as text (numbers through their decimal text); equal frequencies are
-    ordered by the text ascending. Each indexer is fitted on the output of the previous one,
-    whose rows with a NULL or unseen value have been skipped, so later frequencies count
-    only the rows that survived. Fitting counts values with a distributed aggregation; only
-    the distinct labels reach the driver.
+    Indexes are doubles from 0; equal frequencies are ordered by the text ascending, and NULL
+    has no index. A rank is the number of labels with a higher frequency plus the place among
+    those with the same one, so no task needs to order all labels.
     """
-    models: list[StringIndexerModel] = []
-    out = df
-    for c in cols:
-        indexer = StringIndexer(inputCol=c, outputCol=f"{c}{suffix}", handleInvalid="skip", stringOrderType="frequencyDesc")
-        model = indexer.fit(out)
-        models.append(model)
-        out = model.transform(out)
-    return out, models
-
-
-def index_categories_jointly(
-    df: DataFrame, cols: Sequence[str], suffix: str = "Indexed"
-) -> tuple[DataFrame, list[list[str]]]:
-    """Index several columns in one fitting pass, each by descending frequency over the rows
-    of ``df`` where it is not NULL; rows with a NULL in any of them are skipped when indexed.
-
-    Equal to :func:`index_categories` when only the last column can be NULL, with one
-    counting pass instead of one per column. Returns the indexed rows and the labels of each
-    column in index order.
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("label")) for c in cols])
+    counts = df.select(F.inline(values)).where("label IS NOT NULL").groupBy("feature", "label").agg(F.count("*").alias("n"))
+    higher = Window.partitionBy("feature").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    above = counts.groupBy("feature", "n").agg(F.count("*").alias("labels"))
+    above = above.select("feature", "n", F.coalesce(F.sum("labels").over(higher), F.lit(0)).alias("above"))
+    place = F.row_number().over(Window.partitionBy("feature", "n").orderBy("label")) - 1
+    ranked = counts.select("feature", "label", "n", place.alias("place")).join(above, ["feature", "n"])
+    return ranked.select("feature", "label", (F.col("above") + F.col("place")).cast("double").alias("idx"))
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of numeric ``cols``: ``(feature_a, feature_b, corr)``.
+
+    Rows with a NULL in any column are skipped. The diagonal is 1; any other correlation that
+    is undefined (a constant column, fewer than two rows) is NaN. One aggregation sums all
+    moments.
     """
-    indexer = StringIndexer(
-        inputCols=list(cols),
-        outputCols=[f"{c}{suffix}" for c in cols],
-        handleInvalid="skip",
-        stringOrderType="frequencyDesc",
-    )
-    model = indexer.fit(df)
-    return model.transform(df), [list(labels) for labels in model.labelsArray]
-
-
-def label_table(spark: SparkSession, features: Sequence[str], labels: Sequence[Sequence[str]]) -> DataFrame:
-    """Fitted indexes as rows ``(feature, label, idx)``; ``labels`` lists each feature's
-    labels in index order."""
+    known = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
+    spread = {c: F.stddev_pop(c) for c in cols}
+    found = {
+        (a, b): F.coalesce(F.try_divide(F.covar_pop(a, b), spread[a] * spread[b]), F.lit(float("nan"))) for a, b in pairs
+    }
     rows = [
-        (feature, label, float(i))
-        for feature, feature_labels in zip(features, labels)
-        for i, label in enumerate(feature_labels)
+        F.struct(
+            F.lit(a).alias("feature_a"),
+            F.lit(b).alias("feature_b"),
+            (F.lit(1.0) if a == b else found.get((a, b), found.get((b, a)))).alias("corr"),
+        )
+        for a in cols
+        for b in cols
     ]
-    schema = T.StructType(
-        [
-            T.StructField("feature", T.StringType(), False),
-            T.StructField("label", T.StringType(), False),
-            T.StructField("idx", T.DoubleType(), False),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
-
-
-def correlation_matrix(df: DataFrame, cols: Sequence[str], *, skip_invalid: bool = True) -> DataFrame:
-    """Pearson correlation of every ordered pair of numeric ``cols``, as rows
-    ``(feature_a, feature_b, corr)``.
-
-    Rows with a NULL feature are skipped (or fail the job when ``skip_invalid`` is false).
-    The moments are summed by a tree aggregation over the executors; only the small
-    matrix reaches the driver. A correlation with a constant column is NaN.
-    """
-    assembler = VectorAssembler(inputCols=list(cols), outputCol="_features", handleInvalid="skip" if skip_invalid else "error")
-    vectors = assembler.transform(df).select("_features")
-    matrix = Correlation.corr(vectors, "_features", "pearson").head()[0].toArray()
-    rows = [(a, b, float(matrix[i][j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    schema = T.StructType(
-        [
-            T.StructField("feature_a", T.StringType(), False),
-            T.StructField("feature_b", T.StringType(), False),
-            T.StructField("corr", T.DoubleType(), True),
-        ]
-    )
-    return df.sparkSession.createDataFrame(rows, schema)
+    return known.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

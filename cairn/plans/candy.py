@@ -73,3 +73,19 @@ def mean_count_by_color(spark: SparkSession, root: str) -> DataFrame:
 MEAN_COUNT_BY_COLOR_SQL = """
 SELECT Color, CAST(sum(Count) AS DOUBLE) / count(Count) AS mean_count FROM candy_counts GROUP BY Color
 """
+
+
+def totals_report_of(df: DataFrame) -> DataFrame:
+    """Bags and candies per state and colour, with subtotals of each and a grand total; NULL in
+    ``State`` or ``Color`` stands for all of them."""
+    return df.cube("State", "Color").agg(F.count("*").alias("bags"), F.sum("Count").cast("long").alias("candies"))
+
+
+def totals_report(spark: SparkSession, root: str) -> DataFrame:
+    return totals_report_of(candy(spark, root))
+
+
+TOTALS_REPORT_SQL = """
+SELECT State, Color, count(*) AS bags, CAST(sum(Count) AS BIGINT) AS candies
+FROM candy_counts GROUP BY CUBE (State, Color)
+"""

@@ -7,7 +7,7 @@ twice (identical rows, equal in ``device_id`` and ``timestamp``) and can arrive
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,3 +144,35 @@ def devices_per_country_approx(spark: SparkSession, root: str) -> DataFrame:
 DEVICES_PER_COUNTRY_EXACT_SQL = """
 SELECT cn, CAST(count(DISTINCT device_id) AS DOUBLE) AS devices FROM device_readings GROUP BY cn
 """
+
+
+def reporting_gaps_of(df: DataFrame, hours: int = 24) -> DataFrame:
+    """Stretches of more than ``hours`` without a reading: ``(device_id, silent_from, silent_until)``.
+
+    A device that is still silent at the newest time of the whole table has a NULL
+    ``silent_until``. No gap fits between two readings of the same ``hours``-long slot of time,
+    so only the first and last reading of each slot are compared, however many there are.
+    """
+    limit = hours * 3_600_000
+    slots = df.groupBy("device_id", F.floor(F.col("timestamp") / limit).alias("slot")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("silent_from")
+    )
+    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("slot"))
+    ends = slots.select("device_id", "silent_from", following.alias("silent_until"))
+    newest = df.agg(F.max("timestamp")).scalar()
+    return ends.where(F.coalesce("silent_until", newest) - F.col("silent_from") > limit)
+
+
+def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reporting_gaps_of(readings(spark, root))
+
+
+REPORTING_GAPS_SQL = """
+WITH steps AS (
+  SELECT device_id, timestamp AS silent_from,
+         lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp) AS silent_until
+  FROM (SELECT DISTINCT device_id, timestamp FROM device_readings)
+)
+SELECT * FROM steps
+WHERE coalesce(silent_until, (SELECT max(timestamp) FROM device_readings)) - silent_from > 86400000
+"""

@@ -19,20 +19,17 @@ from pyspark.sql import functions as F
 
 from cairn.functions.dates import US_DATE, US_DATETIME_12H, DateSpec, with_parsed_dates
 from cairn.operators.aggregates import approx_distinct_by, approx_quantiles_by
-from cairn.operators.features import correlation_matrix, index_categories_jointly, label_table
+from cairn.operators.features import category_ranks, correlation_matrix
 from cairn.operators.relational import conform_to_record, label_from_lookup, top_k
 from cairn.sinks.files import write_folder
-from cairn.sinks.tables import ensure_database, publish_managed_table
-from cairn.sinks.workspace import fresh_folder
+from cairn.sinks.tables import publish_external_table
+from cairn.sinks.workspace import shared_root
 from cairn.sources.catalog import read_table as read_catalog_table
 from cairn.sources.files import DISTINCT_EMPTY_STRINGS, read_delimited
 from cairn.tables import FIRE_CALLS_SCHEMA, read_table
 
 TABLE = "fire_calls"
 
-# Database holding the published call table.
-PUBLISH_DATABASE = "fire_department"
-
 # Final priority codes and their names, the default lookup for priority labels.
 DEFAULT_PRIORITY_NAMES = ((2, "Non-Emergency"), (3, "Emergency"))
 
@@ -78,14 +75,13 @@ def ingest_calls(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame
     return spark.read.parquet(out_path)
 
 
-def publish_calls_table_of(df: DataFrame, table: str = "fireTable", database: str = PUBLISH_DATABASE) -> DataFrame:
-    """Publish calls as catalog table ``database.table`` stored as Parquet, replacing an
-    earlier one, and read it back by name. A new database is placed in a fresh shared folder."""
+def publish_calls_table_of(df: DataFrame, table: str = "fireTable") -> DataFrame:
+    """Publish calls as catalog table ``table`` of the current database, stored as Parquet, and
+    read it back by name. Its files have a fixed place in the shared folder, so a rerun, also
+    one in a new process, replaces them and leaves one copy."""
     spark = df.sparkSession
-    ensure_database(spark, database, fresh_folder(spark, database))
-    name = f"{database}.{table}"
-    publish_managed_table(conform_to_record(df, FIRE_CALLS_SCHEMA), name, fmt="parquet")
-    return read_catalog_table(spark, name)
+    publish_external_table(conform_to_record(df, FIRE_CALLS_SCHEMA), table, f"{shared_root(spark)}/cairn/tables/{table}")
+    return read_catalog_table(spark, table)
 
 
 def publish_calls_table(spark: SparkSession, root: str) -> DataFrame:
@@ -370,9 +366,10 @@ SELECT Battalion, CAST(year({_DATED_SQL}) AS INTEGER) AS year, Delay FROM fire_c
 # -- neighbourhood and zip-code analysis ----------------------------------------------------
 
 
-def neighborhood_zip_counts_of(df: DataFrame) -> DataFrame:
-    """Call rows per (Neighborhood, Zipcode) pair, NULL a value of its own in either column."""
-    return df.groupBy("Neighborhood", "Zipcode").agg(F.count(F.lit(1)).alias("FireCallCounts"))
+def neighborhood_zip_counts_of(df: DataFrame, counted: str | None = None, name: str = "FireCallCounts") -> DataFrame:
+    """Call rows per (Neighborhood, Zipcode) pair, NULL a value of its own in either column;
+    with ``counted``, only rows where that column is not NULL count."""
+    return df.groupBy("Neighborhood", "Zipcode").agg(F.count(counted or F.lit(1)).alias(name))
 
 
 def neighborhood_zip_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -386,15 +383,6 @@ SELECT Neighborhood, Zipcode, count(*) AS FireCallCounts FROM fire_calls GROUP B
 _CATEGORY_FEATURES = ("Neighborhood", "Zipcode")
 
 
-def _pairs_with_neighborhood(df: DataFrame) -> DataFrame:
-    """Neighbourhood-zip pairs with their call rows, pairs without a neighbourhood dropped.
-
-    On these pairs, ranking both columns in one pass (NULL zip codes ignored) equals ranking
-    the neighbourhoods first and then the zip codes of the pairs that kept a neighbourhood.
-    """
-    return neighborhood_zip_counts_of(df).where(F.col("Neighborhood").isNotNull())
-
-
 def category_indexes_of(df: DataFrame) -> DataFrame:
     """Frequency-rank indexes of neighbourhoods and zip codes over neighbourhood-zip pairs.
 
@@ -402,8 +390,7 @@ def category_indexes_of(df: DataFrame) -> DataFrame:
     neighbourhood dropped), zip codes by the number of remaining pairs with a zip code.
     Rows ``(feature, label, idx)``; ties by label text ascending.
     """
-    _, labels = index_categories_jointly(_pairs_with_neighborhood(df), _CATEGORY_FEATURES)
-    return label_table(df.sparkSession, _CATEGORY_FEATURES, labels)
+    return category_ranks(neighborhood_zip_counts_of(df).where("Neighborhood IS NOT NULL"), _CATEGORY_FEATURES)
 
 
 def category_indexes(spark: SparkSession, root: str) -> DataFrame:
@@ -437,26 +424,32 @@ SELECT 'Zipcode' AS feature, label, idx FROM zp
 )
 
 
-def neighborhood_zip_correlation_of(df: DataFrame) -> DataFrame:
+def neighborhood_zip_correlation_of(df: DataFrame, counted: str | None = None, name: str = "FireCallCounts") -> DataFrame:
     """Pearson correlation matrix of neighbourhood index, zip-code index and call count over
     the neighbourhood-zip pairs that have both, as 9 rows ``(feature_a, feature_b, corr)``.
 
-    The indexes are frequency ranks among pairs, not measures of the places themselves, so
-    the coefficients describe how pair frequency lines up with rank, not an association
-    between neighbourhoods and zip codes.
+    With ``counted``, only calls where that column is not NULL count. The indexes are frequency
+    ranks among pairs, not measures of the places themselves, so the coefficients describe how
+    pair frequency lines up with rank, not an association between neighbourhoods and zip codes.
     """
-    pairs = _pairs_with_neighborhood(df).persist()
-    try:
-        indexed, _ = index_categories_jointly(pairs, _CATEGORY_FEATURES)
-        return correlation_matrix(indexed, ["NeighborhoodIndexed", "ZipcodeIndexed", "FireCallCounts"])
-    finally:
-        pairs.unpersist()
+    pairs = neighborhood_zip_counts_of(df, counted, name).where("Neighborhood IS NOT NULL")
+    pairs = pairs.select(F.col("Neighborhood"), F.col("Zipcode").cast("string").alias("Zipcode"), name)
+    ranks = category_ranks(pairs, _CATEGORY_FEATURES)
+    for feature in _CATEGORY_FEATURES:
+        index = ranks.where(F.col("feature") == feature)
+        pairs = pairs.join(index.select(F.col("label").alias(feature), F.col("idx").alias(f"{feature}Indexed")), feature)
+    return correlation_matrix(pairs, ["NeighborhoodIndexed", "ZipcodeIndexed", name])
 
 
 def neighborhood_zip_correlation(spark: SparkSession, root: str) -> DataFrame:
     return neighborhood_zip_correlation_of(calls(spark, root))
 
 
+def neighborhood_zip_typed_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`neighborhood_zip_correlation_of`, counting only calls of a known type."""
+    return neighborhood_zip_correlation_of(calls(spark, root), "CallType", "FireCallCount")
+
+
 NEIGHBORHOOD_ZIP_CORRELATION_SQL = (
     _RANKED_PAIRS_SQL
     + """,
@@ -483,3 +476,40 @@ JOIN vals y ON y.name = b.name AND y.sample = x.sample
 GROUP BY a.name, b.name
 """
 )
+
+# The same with only the calls of a known type counted.
+NEIGHBORHOOD_ZIP_TYPED_CORRELATION_SQL = NEIGHBORHOOD_ZIP_CORRELATION_SQL.replace(
+    "count(*) AS FireCallCounts", "count(CallType) AS FireCallCounts"
+).replace("FireCallCounts", "FireCallCount")
+
+
+# -- response targets -------------------------------------------------------------------------
+
+
+def response_compliance_of(df: DataFrame, minutes: float = 5) -> DataFrame:
+    """Per neighbourhood and year: calls, those whose first unit came within ``minutes``, and
+    their share.
+
+    Rows of one call number within a group are one call; its response is the smallest delay of
+    its units. Undated rows and calls without any delay are left out.
+    """
+    dated = with_call_date(df.select("CallDate", "Neighborhood", "CallNumber", "Delay")).where(F.col(CALL_DATE).isNotNull())
+    first = dated.groupBy("Neighborhood", F.year(CALL_DATE).alias("year"), "CallNumber").agg(F.min("Delay").alias("response"))
+    groups = first.where("response IS NOT NULL").groupBy("Neighborhood", "year")
+    found = groups.agg(F.count("*").alias("calls"), F.count_if(F.col("response") <= minutes).alias("in_time"))
+    return found.withColumn("share", F.col("in_time") / F.col("calls"))
+
+
+def response_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return response_compliance_of(calls(spark, root))
+
+
+RESPONSE_COMPLIANCE_SQL = f"""
+WITH first AS (
+  SELECT Neighborhood, CAST(year({_DATED_SQL}) AS INTEGER) AS year, CallNumber, min(Delay) AS response
+  FROM fire_calls WHERE {_DATED_SQL} IS NOT NULL GROUP BY ALL
+)
+SELECT Neighborhood, year, count(*) AS calls, count(*) FILTER (WHERE response <= 5) AS in_time,
+       count(*) FILTER (WHERE response <= 5) / count(*) AS share
+FROM first WHERE response IS NOT NULL GROUP BY Neighborhood, year
+"""

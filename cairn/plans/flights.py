@@ -11,7 +11,7 @@ only in the delivered file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import PACKED_MONTH_DAY, DateSpec, with_parsed_dates
@@ -21,7 +21,7 @@ from cairn.operators.relational import top_k, union_by_position
 from cairn.sinks.files import write_folder
 from cairn.sinks.jdbc import append_jdbc
 from cairn.sinks.tables import drop_table, ensure_database, publish_external_table, publish_managed_table
-from cairn.sinks.workspace import fresh_folder
+from cairn.sinks.workspace import fresh_folder, staged
 from cairn.sources.catalog import publish_global_view, read_global_view, read_table as read_catalog_table, session_view
 from cairn.sources.files import DISTINCT_EMPTY_STRINGS, read_columnar, read_delimited
 from cairn.sources.jdbc import read_jdbc
@@ -283,10 +283,13 @@ SELECT City, NULLIF(State, '') AS State, Country, IATA FROM airports
 def load_summaries(spark: SparkSession, pattern: str) -> DataFrame:
     """All yearly summary files matching ``pattern`` as one table under the declared schema,
     with ``year`` from the first four characters of each file name. A malformed row fails the
-    whole job (no partial output); quoted commas stay inside names; empty fields are NULL."""
+    whole job (no partial output); quoted commas stay inside names; empty fields are NULL.
+
+    The rows are read once, in full, and kept in a working folder, since a later query that
+    needs only some columns would not notice a malformed value in another."""
     rows = read_delimited(spark, pattern, schema=FLIGHT_SUMMARY_DDL, header=True, mode="FAILFAST")
     year = F.substring(F.col("_metadata.file_name"), 1, 4).try_cast("int")
-    return rows.select("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "count", year.alias("year"))
+    return staged(rows.select("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "count", year.alias("year")), "flight-summaries")
 
 
 SUMMARIES_LOAD_SQL = """
@@ -391,3 +394,72 @@ def delays_to_database(
     decoded = decode_dates_of(raw, year)
     append_jdbc(decoded, url, table, user=user, password=password, driver=driver)
     return read_jdbc(spark, url, table, user=user, password=password, driver=driver)
+
+
+# -- data quality and trends ------------------------------------------------------------------
+
+
+def load_headerless_delays(spark: SparkSession, path: str) -> DataFrame:
+    """Departures from delimited text without a header line; every line is a record, and a
+    delay or distance that is no integer becomes NULL."""
+    return read_delimited(spark, path, schema=DEPARTURES_SCHEMA, header=False, null_value=DISTINCT_EMPTY_STRINGS)
+
+
+def airport_code_audit_of(departures: DataFrame, airports: DataFrame) -> DataFrame:
+    """Codes of departures that the airport list lacks or repeats, with the number of their
+    listings, departures and arrivals. Joining on such codes loses or multiplies flights."""
+    ends = F.array(
+        F.struct(F.col("origin").alias("code"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+        F.struct(F.col("destination").alias("code"), F.lit(0).alias("out"), F.lit(1).alias("in")),
+    )
+    codes = departures.select(F.inline(ends)).where("code IS NOT NULL").groupBy("code")
+    codes = codes.agg(F.sum("out").alias("departures"), F.sum("in").alias("arrivals"))
+    listed = airports.groupBy(F.col("IATA").alias("code")).agg(F.count("*").alias("listings"))
+    found = codes.join(listed, "code", "left").withColumn("listings", F.coalesce("listings", F.lit(0)))
+    return found.where("listings <> 1").select("code", "listings", "departures", "arrivals")
+
+
+def airport_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    return airport_code_audit_of(departures(spark, root), read_table(spark, root, AIRPORTS))
+
+
+AIRPORT_CODE_AUDIT_SQL = """
+WITH ends AS (
+  SELECT origin AS code, 1 AS o, 0 AS i FROM departure_delays
+  UNION ALL SELECT destination, 0, 1 FROM departure_delays
+)
+SELECT code, (SELECT count(*) FROM airports WHERE IATA = code) AS listings,
+       CAST(sum(o) AS BIGINT) AS departures, CAST(sum(i) AS BIGINT) AS arrivals
+FROM ends GROUP BY code HAVING listings <> 1
+"""
+
+
+def daily_delay_trend_of(df: DataFrame, year: int = 2024) -> DataFrame:
+    """Per origin and day: departures, mean delay, and the mean delay of the seven calendar days
+    that end on it, every departure weighing the same. Undated rows are left out."""
+    dated = decode_dates_of(df, year).where("flight_date IS NOT NULL")
+    days = dated.groupBy("origin", "flight_date").agg(
+        F.count("*").alias("flights"), F.count("delay").alias("known"), F.sum("delay").alias("total")
+    )
+    week = Window.partitionBy("origin").orderBy(F.unix_date("flight_date")).rangeBetween(-6, 0)
+    return days.select(
+        "origin", "flight_date", "flights",
+        F.try_divide("total", "known").alias("avg_delay"),
+        F.try_divide(F.sum("total").over(week), F.sum("known").over(week)).alias("avg_delay_7d"),
+    )
+
+
+def daily_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    return daily_delay_trend_of(departures(spark, root))
+
+
+DAILY_DELAY_TREND_SQL = f"""
+WITH dated AS ({DATE_DECODE_SQL}),
+days AS (
+  SELECT origin, flight_date, count(*) AS flights, avg(delay) AS avg_delay, sum(delay) AS total, count(delay) AS known
+  FROM dated WHERE flight_date IS NOT NULL GROUP BY origin, flight_date
+)
+SELECT a.origin, a.flight_date, a.flights, a.avg_delay, sum(b.total) / nullif(sum(b.known), 0) AS avg_delay_7d
+FROM days a JOIN days b ON a.origin = b.origin AND b.flight_date BETWEEN a.flight_date - 6 AND a.flight_date
+GROUP BY ALL
+"""

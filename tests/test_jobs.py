@@ -69,6 +69,12 @@ EXACT = [
     (flights.route_delays_top, flights.ROUTE_DELAYS_TOP_SQL),
     (flights.summary_top_routes, flights.SUMMARY_TOP_ROUTES_SQL),
     (accounts.heavy_users, accounts.HEAVY_USERS_SQL),
+    (candy.totals_report, candy.TOTALS_REPORT_SQL),
+    (devices.reporting_gaps, devices.REPORTING_GAPS_SQL),
+    (fire.neighborhood_zip_typed_correlation, fire.NEIGHBORHOOD_ZIP_TYPED_CORRELATION_SQL),
+    (fire.response_compliance, fire.RESPONSE_COMPLIANCE_SQL),
+    (flights.airport_code_audit, flights.AIRPORT_CODE_AUDIT_SQL),
+    (flights.daily_delay_trend, flights.DAILY_DELAY_TREND_SQL),
 ]
 
 
@@ -275,3 +281,28 @@ def test_flight_fixture(spark):
     assert flights.with_slice_union_of(delays).count() == 8
     stats = flights.origin_delay_stats_of(delays).collect()[0]
     assert (stats["flights"], stats["delayed"], stats["max_delay"]) == (6, 4, 9)
+
+
+def test_publishing_calls_twice_leaves_one_copy_under_the_given_name(spark, sf001):
+    fire.publish_calls_table(spark, sf001)
+    fire.publish_calls_table(spark, sf001)
+    assert spark.table("fireTable").count() == fire.calls(spark, sf001).count()
+
+
+def test_reporting_gaps_of_exactly_the_limit_are_none(spark):
+    day = 86_400_000
+    times = [(1, 5), (1, 5 + day), (1, 6 + 2 * day), (2, 5), (3, 6 + 2 * day), (3, 6 + 2 * day)]
+    found = devices.reporting_gaps_of(spark.createDataFrame(times, "device_id long, timestamp long")).collect()
+    assert {tuple(r) for r in found} == {(1, 5 + day, 6 + 2 * day), (2, 5, None)}
+
+
+def test_headerless_load_keeps_the_first_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('01010005,-8,602,ABE,"ATL "\n01010005,x,602,"",ATL\n')
+    found = flights.load_headerless_delays(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("01010005", -8, 602, "ABE", "ATL "), ("01010005", None, 602, "", "ATL")]
+
+
+def test_summaries_with_a_malformed_row_fail_also_when_only_counted(spark, tmp_path):
+    (tmp_path / "2015-summary.csv").write_text("DEST_COUNTRY_NAME,ORIGIN_COUNTRY_NAME,count\nPeru,Chile,3\nPeru,Chile,three\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        flights.load_summaries(spark, f"{tmp_path}/*-summary.csv").count()

@@ -219,26 +219,22 @@ def test_filter_records_and_map_records(spark):
 # -- features --------------------------------------------------------------------------------
 
 
-def test_index_categories_ranks_by_frequency_then_text(spark):
-    rows = [("b", 10), ("a", 10), ("a", 9), ("c", None), (None, 9), ("b", 9), ("a", 11)]
-    df = spark.createDataFrame(rows, "n string, z int")
-    indexed, models = features.index_categories(df, ["n", "z"])
-    assert models[0].labelsArray[0] == ["a", "b", "c"]
-    # zip codes counted only over rows that kept a neighbourhood; '10' sorts before '9' as text
-    assert models[1].labelsArray[0] == ["10", "9", "11"]
-    assert indexed.count() == 5
-    labels = [m.labelsArray[0] for m in models]
-    table = {(r[0], r[1]): r[2] for r in features.label_table(spark, ["n", "z"], labels).collect()}
-    assert table[("n", "a")] == 0.0 and table[("z", "11")] == 2.0
-
-
-def test_joint_indexing_equals_sequential_when_only_the_last_column_has_nulls(spark):
+def test_category_ranks_by_frequency_then_text(spark):
     rows = [("b", 10), ("a", 10), ("a", 9), ("c", None), ("b", 9), ("a", 11), ("d", 12)]
     df = spark.createDataFrame(rows, "n string, z int")
-    one_by_one, models = features.index_categories(df, ["n", "z"])
-    jointly, labels = features.index_categories_jointly(df, ["n", "z"])
-    assert labels == [m.labelsArray[0] for m in models]
-    assert sorted(map(tuple, jointly.collect())) == sorted(map(tuple, one_by_one.collect()))
+    found = {(r["feature"], r["label"]): r["idx"] for r in features.category_ranks(df, ["n", "z"]).collect()}
+    # '10' sorts before '9' as text; NULL has no rank
+    names = {("n", label): float(i) for i, label in enumerate("abcd")}
+    assert found == names | {("z", label): float(i) for i, label in enumerate(["10", "9", "11", "12"])}
+    assert features.category_ranks(df.limit(0), ["n", "z"]).count() == 0
+
+
+@pytest.mark.parametrize("rows", [[], [(1.0, 2.0)]])
+def test_correlation_of_less_than_two_rows_is_undefined(spark, rows):
+    df = spark.createDataFrame(rows, "x double, y double")
+    found = {(r[0], r[1]): r[2] for r in features.correlation_matrix(df, ["x", "y"]).collect()}
+    assert len(found) == 4 and found["x", "x"] == found["y", "y"] == 1.0
+    assert math.isnan(found["x", "y"]) and math.isnan(found["y", "x"])
 
 
 def test_correlation_matrix_matches_numpy_and_flags_constant_columns(spark):
