@@ -9,7 +9,7 @@ import pytest
 
 from cairn.plans import accounts, blogs, candy, devices, fire, flights, temperatures, text
 
-PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 
 BUILT_IN_ONLY = [
     fire.with_timestamps,
@@ -82,7 +82,7 @@ def test_built_in_jobs_stay_in_the_jvm(spark, sf001, job):
 )
 def test_user_function_jobs_run_python_vectorised(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
-    assert "MapInPandas" in plan or "ArrowEvalPython" in plan
+    assert any(node in plan for node in ("MapInPandas", "MapInArrow", "ArrowEvalPython"))
     assert "BatchEvalPython" not in plan
 
 
