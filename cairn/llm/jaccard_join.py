@@ -302,7 +302,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     members = staged(set_members(docs), "set-members")
-    sets = staged(row_sets(docs, possible_rows(docs, members)), "row-sets")
+    # Written first, so that Spark knows its size and need not shuffle all texts to join it.
+    possible = staged(possible_rows(docs, members), "possible-rows")
+    sets = staged(row_sets(docs, possible), "row-sets")
     families = staged(row_families(sets), "row-families")
     labels = component_labels(similar_rows(sets, families))
     named = members.join(labels.withColumnRenamed("node", "row"), "row", "left")
