@@ -42,6 +42,8 @@ MAX_LEVEL = 60
 COMMON_WORDS = 500_000
 # Different values counted by a task before it hands them on.
 HELD_VALUES = 2_000_000
+# Scores of n-grams kept by a task: 2 to this power, 16 bytes each.
+SLOT_BITS = 21
 
 _BLANK, _END = 0x20, 0x0A
 
@@ -95,8 +97,13 @@ def count_training(docs: DataFrame) -> DataFrame:
         totals = np.zeros(2, dtype=np.int64)
 
         def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            values, which = np.unique(np.concatenate([v for v, _ in held[kind]]), return_inverse=True)
-            return values, np.bincount(which, np.concatenate([n for _, n in held[kind]])).astype(np.int64)
+            if len(held[kind]) == 1:
+                return held[kind][0]
+            values, n = (np.concatenate(x) for x in zip(*held[kind]))
+            order = np.argsort(values)
+            values = values[order]
+            starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+            return values[starts], np.add.reduceat(n[order], starts) if len(starts) else n
 
         def rows(kind: int, values: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             kinds = pa.array(np.full(len(n), kind, dtype=np.int32))
@@ -191,12 +198,14 @@ def probe_counts(bits: np.ndarray, form: int, values: np.ndarray) -> np.ndarray:
 
 
 class GramScores:
-    """log10 probabilities of n-grams' last bytes; each different n-gram is looked up once."""
+    """log10 probabilities of n-grams' last bytes. Those found stay in a table, each in the one
+    slot its hash names, until another n-gram takes the slot."""
 
     def __init__(self, bits: np.ndarray) -> None:
         self._bits = bits
-        self._grams = np.empty(0, dtype=np.uint64)
-        self._scores = np.empty(0)
+        # No n-gram has all 64 bits set.
+        self._grams = np.full(1 << SLOT_BITS, ~np.uint64(0))
+        self._scores = np.empty(1 << SLOT_BITS)
 
     def _score(self, grams: np.ndarray) -> np.ndarray:
         chance = np.full(len(grams), 1 / SYMBOLS)
@@ -212,20 +221,14 @@ class GramScores:
         return np.log10(chance)
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
-        different, which = np.unique(grams, return_inverse=True)
-        at = np.searchsorted(self._grams, different)
-        new = np.ones(len(different), dtype=bool)
-        inside = at < len(self._grams)
-        new[inside] = self._grams[at[inside]] != different[inside]
-        if new.any():
-            if len(self._grams) > HELD_VALUES:
-                self._grams, self._scores, new = self._grams[:0], self._scores[:0], np.ones(len(different), dtype=bool)
-            every = np.concatenate([self._grams, different[new]])
-            order = np.argsort(every)
-            self._scores = np.concatenate([self._scores, self._score(different[new])])[order]
-            self._grams = every[order]
-            at = np.searchsorted(self._grams, different)
-        return self._scores[at][which]
+        slots = (mix64(grams) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        scores = self._scores[slots]
+        new = np.flatnonzero(self._grams[slots] != grams)
+        if len(new):
+            different, which = np.unique(grams[new], return_inverse=True)
+            scores[new] = self._score(different)[which]
+            self._grams[slots[new]], self._scores[slots[new]] = grams[new], scores[new]
+        return scores
 
 
 def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
