@@ -6,6 +6,11 @@ in the filter together with each of the numbers 1 to ``j``. Probing for these nu
 the level again, so the filter needs a few bits per n-gram and never holds the n-gram itself.
 A probability mixes the estimates of all orders, down to a uniform one, so none is 0.
 
+These n-grams are few enough for every task to hold the filter. What grows with the corpus are
+pairs of following words. Their exact counts are summed in blocks and sent back to the parts of
+the corpus that have them; a word's probability after the one before it mixes its share there
+with that of its letters.
+
 Beside the model's score stands a base score: each word by its own smoothed share of the
 training words, from exact counts.
 """
@@ -13,9 +18,11 @@ training words, from exact counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +36,10 @@ HELD_OUT_FOLD = 2
 ORDER = 6
 PROBES = 3
 # The filter is cut into segments, so that tasks can fill them apart; an n-gram has all its bits
-# in one. Its size, 16 MB, does not grow with the corpus: the distinct n-grams of a few bytes
-# soon level off, and one unknown n-gram in 100 is taken for known when a fifth of the bits is set.
-SEGMENT_BITS = 6
+# in one. There are as many as keep the share of set bits near FILLED, however large the corpus
+# is: of n-grams that are not in the filter, one in 100 is then taken for known.
 SEGMENT_BYTES = 1 << 18
+FILLED = 0.2
 # Weight of a context seen n times against shorter ones: n / (n + PRIOR).
 PRIOR = 3.0
 SYMBOLS = 256
@@ -44,8 +51,15 @@ COMMON_WORDS = 500_000
 HELD_VALUES = 2_000_000
 # Scores of n-grams kept by a task: 2 to this power, 16 bytes each.
 SLOT_BITS = 21
+# Share of the word before in a word's probability; the letters have the rest.
+PAIR_SHARE = 0.5
+# Bytes of text whose words are looked up together, and words in one block of pairs.
+PART_BYTES = 8 << 20
+PAIR_BLOCK = 500_000
 
 _BLANK, _END = 0x20, 0x0A
+# Stands for the start and the end of a text among word hashes.
+_EDGE = np.uint64(0x5851F42D4C957F2D)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -88,7 +102,117 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return gram
 
 
-def count_training(docs: DataFrame) -> DataFrame:
+def text_parts(docs: DataFrame) -> DataFrame:
+    """``(part, doc_id, held_out, text)``: documents in parts of a few MB of text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at, _, texts in text_slices(batch.column(2), PART_BYTES):
+                some = batch.slice(at, len(texts) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(some.num_rows, part)), *some.columns], names=["part", "doc_id", "held_out", "text"]
+                )
+                part += 1
+
+    rows = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
+    return rows.mapInArrow(run, "part long, doc_id long, held_out boolean, text string")
+
+
+def _pair_keys(words: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and each end of a text: a key of what stands before it, and one of both.
+    Also the bounds of the texts in these."""
+    bounds = of + np.arange(len(of))
+    inside = np.ones(bounds[-1], dtype=bool)
+    inside[bounds[1:] - 1] = False
+    tokens = np.full(len(inside), _EDGE)
+    tokens[inside] = words
+    before = mix64(np.append(_EDGE, tokens)[:-1])
+    # 48 bits tell pairs apart and are sent in less room.
+    return before >> np.uint64(16), mix64(before + tokens) >> np.uint64(16), bounds
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers grouped by significance of their bytes, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _read_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in column.to_pylist()]
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.add.reduceat(n[order], starts) if len(starts) else n
+
+
+def _trained_keys(held: pa.Array, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of texts, in order, and how often each occurs in those trained on."""
+    keys, counts = [], []
+    trained = ~held.to_numpy(zero_copy_only=False)
+    for at, data, texts in text_slices(column):
+        words = find_words(data, texts, lower=True)
+        before, both, bounds = _pair_keys(words.hashes(), words.bounds)
+        keys += before, both
+        counts += [np.repeat(trained[at : at + len(texts) - 1], np.diff(bounds)).astype(np.int64)] * 2
+    return _summed(np.concatenate(keys), np.concatenate(counts))
+
+
+def _pair_blocks(texts: DataFrame, blocks: int) -> DataFrame:
+    """``(block, part, keys, counts)``: the different keys of each part, packed, and how often
+    each occurs there in training. A frequent pair is sent once for each part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)] if len(parts) else [0]
+            for first, last in zip(edges[:-1], edges[1:]):
+                key, n = _trained_keys(batch.column(1).slice(first, last - first), batch.column(2).slice(first, last - first))
+                block = ((key >> np.uint64(16)) * np.uint64(blocks)) >> np.uint64(32)
+                cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
+                for b in np.flatnonzero(np.diff(cuts)):
+                    some = slice(cuts[b], cuts[b + 1])
+                    steps = np.diff(key[some], prepend=np.uint64(0))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(b)]), pa.array([int(parts[first])]), pa.array([_packed(steps)]), pa.array([_packed(n[some])])],
+                        names=["block", "part", "keys", "counts"],
+                    )
+
+    return texts.select("part", "held_out", "text").mapInArrow(run, "block long, part long, keys binary, counts binary")
+
+
+def _count_block(block: pa.Table) -> pa.Table:
+    """For each part that has keys of this block, those that occur in the training texts of other
+    parts, and how often. A part counts its own texts itself, so most pairs are not sent back."""
+    parts, which = np.unique(block["part"].to_numpy(), return_inverse=True)
+    keys, counts = _read_keys(block["keys"]), [_unpacked(x, np.int64) for x in block["counts"].to_pylist()]
+    order = np.argsort(which, kind="stable")
+    own = []
+    for rows in np.split(order, np.flatnonzero(np.diff(which[order])) + 1):
+        one = len(rows) == 1
+        own.append((keys[rows[0]], counts[rows[0]]) if one else _summed(*(np.concatenate([x[i] for i in rows]) for x in (keys, counts))))
+    every, total = _summed(*(np.concatenate(x) for x in zip(*own)))
+    found, others = [], []
+    for some, n in own:
+        more = total[np.searchsorted(every, some)] - n
+        found.append(_packed(np.diff(some[more > 0], prepend=np.uint64(0))))
+        others.append(_packed(more[more > 0]))
+    return pa.table({"part": parts, "keys": pa.array(found, pa.binary()), "counts": pa.array(others, pa.binary())})
+
+
+def pair_counts(texts: DataFrame, tokens: int) -> DataFrame:
+    """``(part, keys, counts)``: what the texts of each part need to know of word pairs."""
+    blocks = _pair_blocks(texts, tokens // PAIR_BLOCK + 1)
+    return blocks.groupBy("block").applyInArrow(_count_block, "part long, keys binary, counts binary")
+
+
+def count_training(texts: DataFrame) -> DataFrame:
     """``(kind, value, n)`` over the documents that are not held out: words by hash (kind 0),
     n-grams of ``ORDER`` bytes (kind 1), all words and all texts (kind 2, values 0 and 1)."""
 
@@ -99,20 +223,16 @@ def count_training(docs: DataFrame) -> DataFrame:
         def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
             if len(held[kind]) == 1:
                 return held[kind][0]
-            values, n = (np.concatenate(x) for x in zip(*held[kind]))
-            order = np.argsort(values)
-            values = values[order]
-            starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
-            return values[starts], np.add.reduceat(n[order], starts) if len(starts) else n
+            return _summed(*(np.concatenate(x) for x in zip(*held[kind])))
 
         def rows(kind: int, values: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             kinds = pa.array(np.full(len(n), kind, dtype=np.int32))
             return pa.RecordBatch.from_arrays([kinds, pa.array(values.view(np.int64)), pa.array(n)], names=["kind", "value", "n"])
 
         for batch in batches:
-            for _, data, texts in text_slices(batch.column(0)):
-                plain, bounds, words, _ = _plain_bytes(data, texts)
-                totals += len(words), len(texts) - 1
+            for _, data, starts in text_slices(batch.column(0)):
+                plain, bounds, words, _ = _plain_bytes(data, starts)
+                totals += len(words), len(starts) - 1
                 for kind, values in ((0, words), (1, _grams(plain, bounds))):
                     held[kind].append(np.unique(values, return_counts=True))
                     if sum(len(v) for v, _ in held[kind]) > HELD_VALUES:
@@ -124,7 +244,7 @@ def count_training(docs: DataFrame) -> DataFrame:
                 yield rows(kind, *merged(kind))
         yield rows(2, np.arange(2, dtype=np.uint64), totals)
 
-    training = docs.where(~held_out()).select("text")
+    training = texts.where("NOT held_out").select("text")
     counted = training.mapInArrow(run, "kind int, value long, n long")
     return counted.groupBy("kind", "value").agg(F.sum("n").alias("n"))
 
@@ -159,10 +279,7 @@ def fill_filter(grams: DataFrame) -> np.ndarray:
         for batch in batches:
             keys = _keys(batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64))
             levels = np.floor(np.log2(batch.column(2).to_numpy())).astype(np.int32) + 1
-            segments = (keys >> np.uint64(64 - SEGMENT_BITS)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(segments), pa.array(keys.view(np.int64)), pa.array(levels)], names=["segment", "key", "level"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(levels)], names=["key", "level"])
 
     def fill(part: pa.Table) -> pa.Table:
         keys, levels = part["key"].to_numpy().view(np.uint64), part["level"].to_numpy()
@@ -172,9 +289,13 @@ def fill_filter(grams: DataFrame) -> np.ndarray:
                 np.bitwise_or.at(bits, *_bits(keys[levels >= level], level, probe))
         return pa.table({"segment": part["segment"][:1], "bits": [bits.tobytes()]})
 
-    placed = gram_forms(grams).mapInArrow(place, "segment int, key long, level int")
+    placed = staged(gram_forms(grams).mapInArrow(place, "key long, level int"), "filter-keys")
+    entries = PROBES * (placed.agg(F.sum("level")).first()[0] or 0)
+    segments = int(entries / -np.log1p(-FILLED) / (8 * SEGMENT_BYTES)) + 1
+    segment = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(segments).cast("long"), 32)
+    placed = placed.select(segment.cast("int").alias("segment"), "key", "level")
     filled = placed.groupBy("segment").applyInArrow(fill, "segment int, bits binary").toArrow()
-    out = np.zeros((1 << SEGMENT_BITS, SEGMENT_BYTES), dtype=np.uint8)
+    out = np.zeros((segments, SEGMENT_BYTES), dtype=np.uint8)
     for segment, bits in zip(filled["segment"].to_pylist(), filled["bits"].to_pylist()):
         out[segment] = np.frombuffer(bits, dtype=np.uint8)
     return out
@@ -183,7 +304,7 @@ def fill_filter(grams: DataFrame) -> np.ndarray:
 def probe_counts(bits: np.ndarray, form: int, values: np.ndarray) -> np.ndarray:
     """Counts as the filter has them, by probing for one level after another; 0 if unknown."""
     keys = _keys(form, values)
-    segments = (keys >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
+    segments = (((keys >> np.uint64(32)) * np.uint64(len(bits))) >> np.uint64(32)).astype(np.int64)
     level = np.zeros(len(keys), dtype=np.int64)
     alive = np.arange(len(keys))
     for step in range(1, MAX_LEVEL):
@@ -231,6 +352,24 @@ class GramScores:
         return scores
 
 
+@lru_cache(maxsize=1)
+def _gram_scores(bits: Broadcast) -> GramScores:
+    """One table of scores for all tasks that a process runs."""
+    return GramScores(bits.value)
+
+
+def _mixed_scores(letters: np.ndarray, plain: np.ndarray, before: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """log10 probability of each word and end, from the scores of its letters and the counts of
+    what stands before it and of both."""
+    # Each word ends with a blank and each text with an end, which occur nowhere else.
+    ends = np.flatnonzero((plain == _BLANK) | (plain == _END)) + 1
+    alone = span_sums(letters, np.append(0, ends))
+    share = PAIR_SHARE * both / np.maximum(before, 1)
+    rest = np.log10(np.where(before > 0, 1 - PAIR_SHARE, 1.0)) + alone
+    # A long word's chance by its letters can be too small for a float.
+    return np.logaddexp2(np.log2(share, out=np.full(len(share), -np.inf), where=share > 0), rest / np.log10(2)) * np.log10(2)
+
+
 def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """Hashes and counts of the most frequent words, and the least count among them."""
     histogram = words.groupBy("n").count().orderBy(F.desc("n"))
@@ -255,7 +394,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     empty and has only its end; repeated rows are scored one by one; a null id is trained on.
     With nothing to train on, every token is unknown. Scores are log10 probabilities.
     """
-    counts = staged(count_training(docs), "training-counts")
+    texts = staged(text_parts(docs), "text-parts")
+    counts = staged(count_training(texts), "training-counts")
     totals = {r["value"]: r["n"] for r in counts.where("kind = 2").collect()}
     n_words, n_texts = totals.get(0, 0), totals.get(1, 0)
     words = counts.where("kind = 0").select("value", "n")
@@ -264,29 +404,40 @@ def score_documents(docs: DataFrame) -> DataFrame:
     send = docs.sparkSession.sparkContext.broadcast
     table, bits = send((hashes, seen)), send(fill_filter(counts.where("kind = 1").select("value", "n")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(part: pa.Table, pairs: pa.Table) -> pa.Table:
         hashes, seen = table.value
-        score = GramScores(bits.value)
-        for batch in batches:
-            for at, data, texts in text_slices(batch.column(2)):
-                plain, bounds, words, of = _plain_bytes(data, texts)
-                place = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
-                common = hashes[place] == words if len(hashes) else np.zeros(len(words), dtype=bool)
-                logs = np.zeros(len(words))
-                logs[common] = np.log10(seen[place[common]] + 1)
-                rare = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(span_sums(~common, of))).astype(np.int32)), pa.array(words[~common].view(np.int64))
-                )
-                ids, flags = (batch.column(i).slice(at, len(texts) - 1) for i in (0, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids, flags, pa.array(np.diff(of) + 1), pa.array(span_sums(common, of) + (n_texts > 0)),
-                        pa.array(span_sums(logs, of) + np.log10(n_texts + 1)), rare, pa.array(span_sums(score(_grams(plain, bounds)), bounds)),
-                    ],
-                    names=["doc_id", "held_out", "n_tokens", "common", "logs", "rare", "score"],
-                )
-
-    scored = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text").mapInArrow(
+        score = _gram_scores(bits)
+        own, n = _trained_keys(part["held_out"].combine_chunks(), part["text"].combine_chunks())
+        keys, counts = _summed(
+            np.concatenate([own, *_read_keys(pairs["keys"])]),
+            np.concatenate([n, *(_unpacked(x, np.int64) for x in pairs["counts"].to_pylist())]),
+        )
+
+        def count(some: np.ndarray) -> np.ndarray:
+            return counts[np.searchsorted(keys, some)]
+
+        out = []
+        for at, data, texts in text_slices(part["text"].combine_chunks()):
+            plain, bounds, words, of = _plain_bytes(data, texts)
+            place = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
+            common = hashes[place] == words if len(hashes) else np.zeros(len(words), dtype=bool)
+            logs = np.zeros(len(words))
+            logs[common] = np.log10(seen[place[common]] + 1)
+            rare = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(span_sums(~common, of))).astype(np.int32)), pa.array(words[~common].view(np.int64))
+            )
+            before, both, ends = _pair_keys(words, of)
+            scores = _mixed_scores(score(_grams(plain, bounds)), plain, count(before), count(both))
+            some = part.slice(at, len(texts) - 1)
+            out.append(pa.table({
+                "doc_id": some["doc_id"], "held_out": some["held_out"], "n_tokens": np.diff(of) + 1,
+                "common": span_sums(common, of) + (n_texts > 0), "logs": span_sums(logs, of) + np.log10(n_texts + 1),
+                "rare": rare, "score": span_sums(scores, ends),
+            }))
+        return pa.concat_tables(out)
+
+    pairs = pair_counts(texts, tokens)
+    scored = texts.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, common long, logs double, rare array<long>, score double"
     )
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")

@@ -125,6 +125,24 @@ def test_base_scores_are_exact_and_the_model_learns(docs):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_scores_know_which_words_follow_each_other(spark):
+    # Made-up texts; the letters right before the last word are the same in both.
+    pairs = {"redsomething": "apple", "bluesomething": "melon"}
+    texts = [f"{a} {b}" for a in pairs for b in pairs.values()]
+    rows = [(None, f"{a} {b}") for a, b in pairs.items()] * 8
+    held = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2][:4]
+    rows += zip(held, texts)
+    found = {r["doc_id"]: r["score"] for r in bloom_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    right, wrong, also_wrong, also_right = (found[i] for i in held)
+    assert min(right, also_right) > max(wrong, also_wrong) + 0.3
+
+
+@pytest.mark.parametrize("n", [30_000, 300_000])
+def test_filter_grows_with_what_it_holds(spark, n):
+    grams = spark.range(n).selectExpr("xxhash64(id) & 281474976710655 AS value", "1L AS n")
+    assert 0.12 < np.unpackbits(bloom_scoring.fill_filter(grams)).mean() < 0.21
+
+
 @pytest.mark.parametrize("chunk", [70, 40_000])
 def test_pieces_equal_sentencepiece(docs, chunk):
     from sentencepiece import SentencePieceProcessor
