@@ -316,11 +316,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component only the document with
-    the smallest id stays. Rows with a null id, and repeated rows of a kept id, stay."""
-    kept = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    unnamed = docs.where("doc_id IS NULL")
-    return docs.join(kept, docs["doc_id"].cast("long") == kept["_kept"], "left_semi").unionByName(unnamed)
+    """The rows of ``docs`` without near duplicates: exactly one row of each component stays, the
+    one with the smallest id or, among rows with equal ids or none, the first. Rows without words
+    have no duplicates."""
+    # Stored, so that a row has the same number whenever it is read.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,14 @@ def test_components_equal_those_of_all_pairs(docs):
     assert jaccard_join.one_of_each(docs).columns == docs.columns
 
 
+def test_one_row_of_each_component_stays(spark):
+    # Made-up copies: under one id, without an id, and of a text that only rows without an id have.
+    a, b = " ".join("abcdefghij"), " ".join("klmnopqrst")
+    rows = [(7, a), (3, a), (3, a), (None, a), (None, b), (None, b), (5, None)]
+    kept = jaccard_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, a), (None, b), (5, None)])
+
+
 def test_verdict_counts(docs, labels):
     found = Counter(tuple(r)[:7] for r in quality_rules.judge_documents(docs, labels).collect())
     expected = Counter()
