@@ -13,15 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.quality_rules import gram_counts, gram_weights, lowest_means
+from cairn.llm.quality_rules import gram_counts_where, gram_weights, lowest_means
 from cairn.llm.words import text_slices
 from cairn.sinks.workspace import staged
 from cairn.tables import read_table
 
-# Training sees this many labelled and other documents at most, those with the smallest id hashes.
+# The models are fitted to this many labelled and other documents at most, those with the smallest
+# id hashes. What is counted, and what the views label for each other, is the whole corpus.
 MAX_LABELLED = 20_000
 MAX_POOL = 20_000
 ROUNDS = 3
@@ -32,14 +34,17 @@ SPANS = (24, 96)
 PAGE_BUCKETS = 64
 
 
-def fit_logistic(features: np.ndarray, good: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Weights of a logistic regression, the last for a constant, by Newton's method."""
+def fit_logistic(
+    features: np.ndarray, good: np.ndarray, times: np.ndarray | float = 1.0, ridge: float = 1.0, steps: int = 25
+) -> np.ndarray:
+    """Weights of a logistic regression, the last for a constant, by Newton's method. A row
+    counts as so many ``times``."""
     x = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (good - chance) - ridge * weights
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x + ridge * np.eye(len(weights))
+        slope = x.T @ (times * (good - chance)) - ridge * weights
+        curve = (x * (times * chance * (1 - chance))[:, None]).T @ x + ridge * np.eye(len(weights))
         weights = weights + np.linalg.solve(curve, slope)
     return weights
 
@@ -102,21 +107,68 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return sample.join(chosen, "doc_id")
 
 
+def _lookup(ids: pa.Array, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each id, with ``known`` in order; nan for others and for null."""
+    if not len(known):
+        return np.full(len(ids), np.nan)
+    wanted = ids.fill_null(0).to_numpy()
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where((known[place] == wanted) & ids.is_valid().to_numpy(zero_copy_only=False), values[place], np.nan)
+
+
+def sure_labels(view: np.ndarray) -> np.ndarray:
+    """1 or 0 where a view is sure that a document is good or is not; nan elsewhere."""
+    return np.where(np.abs(view) > np.log(SURE / (1 - SURE)), view > 0, np.nan)
+
+
+def labels_by_text(rows: DataFrame, grams: np.ndarray, text: np.ndarray, labelled: np.ndarray) -> DataFrame:
+    """``(page, good, n)``: how many of all documents with the same metadata the text view is
+    sure of, either way. Those whose ids are in ``labelled`` are left out."""
+    model = rows.sparkSession.sparkContext.broadcast((grams, text, labelled))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, text, labelled = model.value
+        for batch in batches:
+            if batch.num_rows:
+                good = sure_labels(evidence(text_features(batch.column(1), grams), text))
+                good[~np.isnan(_lookup(batch.column(0), labelled, np.ones(len(labelled))))] = np.nan
+                sure = pa.array(~np.isnan(good))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(2).filter(sure), pa.array(good[~np.isnan(good)])], names=["page", "good"]
+                )
+
+    found = rows.mapInArrow(run, "page array<long>, good double")
+    return found.groupBy("page", "good").agg(F.count("*").alias("n"))
+
+
 def train_two_views(docs: DataFrame, labels: DataFrame) -> TwoViews:
-    """Co-train the text and the metadata view on a sample of bounded size."""
-    spark = docs.sparkSession
+    """Co-train the text and the metadata view.
+
+    In each round both views label all documents, and n-grams are counted over all of them. Only
+    the rows that the text model is fitted to are a sample of bounded size.
+    """
     sample = staged(training_sample(docs, labels), "co-training")
+    every = docs.select(F.col("doc_id").cast("long"), "text", F.expr(PAGE.format(n=PAGE_BUCKETS)).alias("page"))
     rows = sample.select("doc_id", "page", "good", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATION)) == 0).alias("kept"))
     rows = rows.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow().combine_chunks()
     ids = rows["doc_id"].to_numpy()
     page = page_features(rows["page"].combine_chunks())
     good = rows["good"].cast(pa.float64()).to_numpy()
-    kept = rows["kept"].to_numpy() & ~np.isnan(good)
-    known_text, known_page = np.where(kept, np.nan, good), np.where(kept, np.nan, good)
+    labelled = ~np.isnan(good)
+    kept = rows["kept"].to_numpy() & labelled
+    learnt = labelled & ~kept
+    by_page = fit_logistic(page[learnt], good[learnt])
+    send = docs.sparkSession.sparkContext.broadcast
     for _ in range(ROUNDS):
-        learnt = spark.createDataFrame(pa.table({"doc_id": ids[~np.isnan(known_text)]}), "doc_id long")
-        trusted = spark.createDataFrame(pa.table({"doc_id": ids[known_text == 1]}), "doc_id long")
-        grams = gram_weights(gram_counts(sample.join(F.broadcast(learnt), "doc_id"), trusted))
+        # Documents kept for calibration teach nothing: their label is neither 1 nor 0.
+        taught = send((ids[labelled], np.where(kept, -1.0, good)[labelled], by_page))
+
+        def trusted(batch: pa.RecordBatch, taught: Broadcast = taught) -> np.ndarray:
+            known, values, model = taught.value
+            own = _lookup(batch.column(0), known, values)
+            return np.where(np.isnan(own), sure_labels(evidence(page_features(batch.column(2)), model)), own) == 1
+
+        grams = gram_weights(gram_counts_where(every, trusted))
 
         def features(batches: Iterator[pa.RecordBatch], grams: np.ndarray = grams) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -127,17 +179,22 @@ def train_two_views(docs: DataFrame, labels: DataFrame) -> TwoViews:
         seen = sample.select("doc_id", "text").mapInArrow(features, "doc_id long, f array<double>")
         seen = seen.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow().combine_chunks()
         text = seen["f"].combine_chunks().flatten().to_numpy().reshape(len(ids), len(SPANS) + 1)
-        models = []
-        for found, known in ((text, known_text), (page, known_page)):
-            use = ~np.isnan(known)
-            models.append(fit_logistic(found[use], known[use]))
-        views = [evidence(text, models[0]), evidence(page, models[1])]
-        limit = np.log(SURE / (1 - SURE))
-        for view, other in ((views[0], known_page), (views[1], known_text)):
-            new = np.isnan(other) & ~kept & (np.abs(view) > limit)
-            other[new] = view[new] > 0
-    both = fit_logistic(np.column_stack(views)[kept], good[kept])
-    return TwoViews(grams, *models, both)
+        known = np.where(labelled, np.where(kept, np.nan, good), sure_labels(evidence(page, by_page)))
+        use = ~np.isnan(known)
+        by_text = fit_logistic(text[use], known[use])
+
+        found = labels_by_text(every, grams, by_text, ids[labelled]).toArrow().combine_chunks()
+        more, n = found["good"].to_numpy(), found["n"].to_numpy().astype(float)
+        # A view is not equally often sure of good and of other documents; the shares of the
+        # labelled ones are kept, or the metadata view would take one kind for the rule.
+        for kind in (0, 1):
+            n[more == kind] *= (good[learnt] == kind).sum() / max(n[more == kind].sum(), 1)
+        by_page = fit_logistic(
+            np.concatenate([page[learnt], page_features(found["page"].combine_chunks())]),
+            np.concatenate([good[learnt], more]), np.concatenate([np.ones(learnt.sum()), n]),
+        )
+    views = np.column_stack([evidence(text, by_text), evidence(page, by_page)])
+    return TwoViews(grams, by_text, by_page, fit_logistic(views[kept], good[kept]))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

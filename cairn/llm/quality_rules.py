@@ -65,12 +65,22 @@ def gram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = np.sort(np.array(trusted.toArrow().column(0), dtype=np.int64))
     known = docs.sparkSession.sparkContext.broadcast(ids)
 
+    def chosen(batch: pa.RecordBatch) -> np.ndarray:
+        found = np.isin(batch.column(0).cast(pa.int64()).fill_null(-1).to_numpy(), known.value)
+        return found & batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+
+    return gram_counts_where(docs.select(F.col("doc_id").cast("long"), "text"), chosen)
+
+
+def gram_counts_where(docs: DataFrame, trusted: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """As :func:`gram_counts`, with a function that tells which rows of a batch are trusted. The
+    second column of ``docs`` is the text."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         corpus = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         good = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for batch in batches:
-            chosen = np.isin(batch.column(0).cast(pa.int64()).fill_null(-1).to_numpy(), known.value)
-            chosen &= batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            chosen = trusted(batch)
             for at, data, texts in text_slices(batch.column(1)):
                 sizes = np.diff(texts)
                 inside = np.ones(len(data), dtype=bool)
@@ -85,7 +95,7 @@ def gram_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             [pa.array(used), pa.array(good[used]), pa.array(corpus[used])], names=["bucket", "trusted", "corpus"]
         )
 
-    counted = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "bucket long, trusted long, corpus long")
+    counted = docs.mapInArrow(count, "bucket long, trusted long, corpus long")
     return counted.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("corpus").alias("corpus"))
 
 

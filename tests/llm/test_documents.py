@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cairn.llm import (
@@ -170,6 +171,15 @@ def test_quality_scores_of_odd_rows(docs, labels):
     assert len(rows) == docs.count() and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_quality_statistics_cover_documents_outside_the_sample(spark, docs, labels, monkeypatch):
+    # Made-up junk that no labelled document has, and no room for others in the sample.
+    monkeypatch.setattr(co_training, "MAX_POOL", 0)
+    junk = spark.createDataFrame([(100 + i, "zqxj " * 40, "en", "site1", 200, None) for i in range(30)], DOCS)
+    grams = co_training.train_two_views(docs.unionByName(junk), labels).grams
+    column = pa.array(["zqxj " * 40])
+    assert co_training.text_features(column, grams).max() < -1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
