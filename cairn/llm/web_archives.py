@@ -165,17 +165,21 @@ def http_payload(block: bytes) -> bytes:
 
 
 def _scan(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
-    """Records of the archives at ``path`` (:data:`RECORD`): those in segments, or the others."""
+    """Records of the archives at ``path`` (:data:`RECORD`): those in segments, or the others with
+    their payload for a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in RECORD.split(", ")]
         types = [pa.string()] * 6 + [pa.int32(), pa.int64(), pa.binary()]
         rows, held = [], 0
-        pieces = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        # A few rows at a time become Python objects.
+        slices = (batch.slice(at, 64) for batch in batches for at in range(0, len(batch), 64))
+        pieces = (row for part in slices for row in zip(part.column(0).to_pylist(), part.column(1).to_pylist()))
         number = lambda text: int(text) if text else None
         for fields, block in _records(pieces):
             if ("warc-segment-number" in fields) != segmented:
                 continue
+            block = block if segmented else http_payload(block)
             keys = ("record-id", "type", "target-uri", "refers-to", "payload-digest", "segment-origin-id")
             row = [fields.get(f"warc-{key}") for key in keys]
             rows.append([*row, number(fields.get("warc-segment-number")), number(fields.get("warc-segment-total-length")), block])
@@ -219,9 +223,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def payloads(blocks: pa.Array) -> pa.Array:
         return pa.array((None if b is None else http_payload(b) for b in blocks.to_pylist()), pa.binary())
 
-    columns = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "block"]
-    records = _scan(spark, path, False).select(columns).unionByName(join_segments(_scan(spark, path, True)))
-    return records.withColumn("payload", payloads("block")).drop("block")
+    joined = join_segments(_scan(spark, path, True)).withColumn("payload", payloads("block")).drop("block")
+    return _scan(spark, path, False).withColumnRenamed("block", "payload").select(joined.columns).unionByName(joined)
 
 
 def payload_digests(records: DataFrame) -> DataFrame:
