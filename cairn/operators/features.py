@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.sinks.workspace import staged
+
 
 def category_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each column's values, as text, ranked by descending frequency: ``(feature, label, idx)``.
 
     Indexes are doubles from 0; equal frequencies are ordered by the text ascending, and NULL
-    has no index. A rank is the number of labels with a higher frequency plus the place among
-    those with the same one, so no task needs to order all labels.
+    has no index. Labels are sorted by ranges over all tasks, also those of one frequency; a rank is
+    the label's place in its task plus the number of labels in the tasks before.
     """
     values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("label")) for c in cols])
     counts = df.select(F.inline(values)).where("label IS NOT NULL").groupBy("feature", "label").agg(F.count("*").alias("n"))
-    higher = Window.partitionBy("feature").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    above = counts.groupBy("feature", "n").agg(F.count("*").alias("labels"))
-    above = above.select("feature", "n", F.coalesce(F.sum("labels").over(higher), F.lit(0)).alias("above"))
-    place = F.row_number().over(Window.partitionBy("feature", "n").orderBy("label")) - 1
-    ranked = counts.select("feature", "label", "n", place.alias("place")).join(above, ["feature", "n"])
-    return ranked.select("feature", "label", (F.col("above") + F.col("place")).cast("double").alias("idx"))
+    order = ["feature", F.desc("n"), "label"]
+    placed = counts.repartitionByRange(*order).sortWithinPartitions(*order).select("feature", "label", F.monotonically_increasing_id().alias("at"))
+    # Stored, since the ranges of a second run could be others.
+    placed = staged(placed.withColumn("task", F.shiftright("at", 33)), "category-places")
+    tasks = placed.groupBy("feature", "task").agg(F.count("*").alias("labels"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("feature").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = tasks.select("feature", "task", (F.coalesce(F.sum("labels").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(tasks, ["feature", "task"]).select("feature", "label", (F.col("at") + F.col("shift")).cast("double").alias("idx"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def conform_to_record(df: DataFrame, record: T.StructType) -> DataFrame:
@@ -33,9 +35,14 @@ def label_from_lookup(
     """Inner-join ``df`` to a small lookup given as local rows, on column ``key``.
 
     Rows of ``df`` whose key is NULL or absent from the lookup are left out; a key listed
-    twice gives two rows. Spark knows the lookup's size and broadcasts it if it is small.
+    twice gives two rows. Rows given as an Arrow table have a size that Spark knows, so it is the
+    lookup that it broadcasts.
     """
-    lookup = spark.createDataFrame(list(rows), schema)
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = list(zip(*rows)) or [()] * len(fields)
+    arrow = to_arrow_schema(fields)
+    table = pa.table([pa.array(values, field.type) for values, field in zip(columns, arrow)], schema=arrow)
+    lookup = spark.createDataFrame(table, fields)
     return df.join(lookup, key, "inner")
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,10 +84,17 @@ def map_records(
     return df.mapInPandas(apply, schema=schema)
 
 
-def array_function(fn: Callable[[list], list], element_type: T.DataType) -> Callable[[Column], Column]:
-    """Wrap a Python function of one array value as a vectorised column function."""
+def array_function(fn: Callable[[pa.Array], pa.Array], element_type: T.DataType) -> Callable[[Column], Column]:
+    """Wrap a function of array elements as a column function.
 
-    def apply(s: pd.Series) -> pd.Series:
-        return s.map(lambda arr: None if arr is None else fn(list(arr)))
+    ``fn`` gets the elements of all arrays of a batch in one Arrow array and returns as many new
+    ones; it runs once for a batch, not for each array. NULL arrays stay NULL.
+    """
+
+    @F.arrow_udf(T.ArrayType(element_type))
+    def apply(arrays: pa.Array) -> pa.Array:
+        ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(arrays), 0).cast(pa.int32()))
+        offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends])
+        return pa.ListArray.from_arrays(offsets, fn(arrays.flatten()), mask=arrays.is_null())
 
-    return F.pandas_udf(apply, returnType=T.ArrayType(element_type))
+    return apply

@@ -176,3 +176,43 @@ WITH steps AS (
 SELECT * FROM steps
 WHERE coalesce(silent_until, (SELECT max(timestamp) FROM device_readings)) - silent_from > 86400000
 """
+
+
+def battery_forecast_of(df: DataFrame, level: int = 20) -> DataFrame:
+    """When each device's battery reaches ``level``, by the least-squares line through its readings:
+    ``(device_id, readings, slope_per_day, level_at)``.
+
+    Redelivered readings count once and those without a battery level not at all; devices with one
+    reading have no line. ``slope_per_day`` is the change in 24 hours, 0 within a millionth.
+    ``level_at`` is in milliseconds since 1970 and may lie in the past; it is NULL unless the line
+    falls. Times are measured from each device's first reading, which keeps the sums exact enough.
+    """
+    once = df.where("battery_level IS NOT NULL").groupBy("device_id", "timestamp").agg(F.max("battery_level").alias("battery"))
+    first = once.groupBy("device_id").agg(F.min("timestamp").alias("first"))
+    timed = once.join(first, "device_id").withColumn("days", (F.col("timestamp") - F.col("first")) / 86_400_000)
+    lines = timed.groupBy("device_id", "first").agg(
+        F.count("*").alias("readings"), F.regr_slope("battery", "days").alias("slope"), F.regr_intercept("battery", "days").alias("start")
+    )
+    slope = F.when(F.abs("slope") <= 1e-6, 0.0).otherwise(F.col("slope"))
+    lines = lines.where("readings > 1").withColumn("slope_per_day", slope)
+    reached = F.col("first") + (level - F.col("start")) / F.when(F.col("slope_per_day") < 0, F.col("slope_per_day")) * 86_400_000
+    return lines.select("device_id", "readings", "slope_per_day", reached.alias("level_at"))
+
+
+def battery_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return battery_forecast_of(readings(spark, root))
+
+
+BATTERY_FORECAST_SQL = """
+WITH once AS (SELECT DISTINCT device_id, timestamp, battery_level FROM device_readings WHERE battery_level IS NOT NULL),
+timed AS (SELECT *, min(timestamp) OVER (PARTITION BY device_id) AS first FROM once),
+lines AS (
+  SELECT device_id, first, count(*) AS readings,
+         regr_slope(battery_level, (timestamp - first) / 86400000) AS slope,
+         regr_intercept(battery_level, (timestamp - first) / 86400000) AS start
+  FROM timed GROUP BY device_id, first HAVING count(*) > 1
+)
+SELECT device_id, readings, CASE WHEN abs(slope) <= 1e-6 THEN 0 ELSE slope END AS slope_per_day,
+       CASE WHEN slope < -1e-6 THEN first + (20 - start) / slope * 86400000 END AS level_at
+FROM lines
+"""

@@ -88,6 +88,30 @@ def publish_calls_table(spark: SparkSession, root: str) -> DataFrame:
     return publish_calls_table_of(calls(spark, root))
 
 
+def curate_calls_of(df: DataFrame, table: str = "fire_calls_curated", quarantine: str = "fire_calls_undated") -> DataFrame:
+    """Publish the dated calls as catalog table ``table``, split by ``IncidentYear``, and set the
+    undated ones aside, unchanged, in table ``quarantine``; returns the published rows.
+
+    Rows with the same ``RowID`` are copies and count once; a record of which any copy is dated is
+    dated. Dates become timestamps as in :func:`with_timestamps_of`; a bad watch or availability
+    date is NULL and no reason for quarantine. Both tables have a fixed place in the shared folder
+    and are replaced as a whole, so a rerun leaves them as they were.
+    """
+    spark = df.sparkSession
+    place = f"{shared_root(spark)}/cairn/tables"
+    dated = with_timestamps_of(df).where("IncidentDate IS NOT NULL").withColumn("IncidentYear", F.year("IncidentDate"))
+    publish_external_table(dated.dropDuplicates(["RowID"]), table, f"{place}/{table}", split_by=["IncidentYear"])
+    published = read_catalog_table(spark, table)
+    undated = with_call_date(df).where(F.col(CALL_DATE).isNull()).drop(CALL_DATE).dropDuplicates(["RowID"])
+    undated = undated.join(published.select("RowID"), "RowID", "left_anti").select(df.columns)
+    publish_external_table(undated, quarantine, f"{place}/{quarantine}")
+    return published
+
+
+def curate_calls(spark: SparkSession, root: str) -> DataFrame:
+    return curate_calls_of(calls(spark, root))
+
+
 # -- row-level views ----------------------------------------------------------------------
 
 
@@ -120,6 +144,14 @@ SELECT CallNumber, UnitID, IncidentNumber, CallType, CallFinalDisposition, Addre
 FROM fire_calls
 """
 
+# The dated calls, once each, with the year that the published table is split by.
+CURATED_CALLS_SQL = f"""
+SELECT DISTINCT *, CAST(year(IncidentDate) AS INTEGER) AS IncidentYear FROM ({TIMESTAMPS_SQL}) WHERE IncidentDate IS NOT NULL
+"""
+
+# The records that cannot be dated.
+UNDATED_CALLS_SQL = f"SELECT DISTINCT * FROM fire_calls WHERE ({_DATED_SQL}) IS NULL"
+
 
 def non_medical_calls_of(df: DataFrame, excluded: str = "Medical Incident") -> DataFrame:
     """Incident number, availability text and type of calls whose type is not ``excluded``

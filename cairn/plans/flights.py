@@ -345,8 +345,8 @@ def external_table_roundtrip_of(df: DataFrame, path: str, table: str = "us_fligh
     spark = df.sparkSession
     publish_external_table(df, table, path)
     by_name = read_catalog_table(spark, table)
-    if by_name.schema.fieldNames() != df.columns:
-        raise RuntimeError(f"table {table} does not read back with the published columns")
+    if by_name.columns != df.columns or by_name.count() != df.count():
+        raise RuntimeError(f"table {table} does not read back as published")
     drop_table(spark, table)
     return spark.read.parquet(path)
 

@@ -8,6 +8,8 @@ only need distinct values or totals never build the whole array: they reduce per
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,15 +84,15 @@ def fahrenheit_by_unnesting(spark: SparkSession, root: str) -> DataFrame:
     return fahrenheit_by_unnesting_of(_readings(spark, root))
 
 
-def whole_fahrenheit_list(celsius: list[int]) -> list[int]:
-    """Python form of the conversion for a user function: ``(t * 9) div 5 + 32`` per element,
-    the division truncating toward zero."""
-    return [(abs(t * 9) // 5 if t >= 0 else -(abs(t * 9) // 5)) + 32 for t in celsius]
+def whole_fahrenheit(celsius: pa.Array) -> pa.Array:
+    """The conversion as a user function of many readings: ``(t * 9) div 5 + 32``. Arrow, too, cuts
+    off what remains of a division of whole numbers."""
+    return pc.add(pc.divide(pc.multiply(celsius.cast(pa.int64()), 9), 5), 32)
 
 
 def fahrenheit_by_user_function_of(df: DataFrame) -> DataFrame:
-    """:func:`fahrenheit_arrays_of` computed by a vectorised user function over each array."""
-    to_fahrenheit = array_function(whole_fahrenheit_list, T.LongType())
+    """:func:`fahrenheit_arrays_of` computed by a user function over the elements of many arrays at once."""
+    to_fahrenheit = array_function(whole_fahrenheit, T.LongType())
     arrays = celsius_arrays_of(df)
     return arrays.select("device_id", "celsius", to_fahrenheit("celsius").alias("fahrenheit"))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote_name(name: str) -> str:
@@ -29,11 +32,18 @@ def publish_managed_table(df: DataFrame, name: str, *, fmt: str = "parquet", mod
 
 
 def publish_external_table(
-    df: DataFrame, name: str, path: str, *, fmt: str = "parquet", mode: str = "overwrite"
+    df: DataFrame, name: str, path: str, *, fmt: str = "parquet", mode: str = "overwrite", split_by: Sequence[str] = ()
 ) -> str:
     """Publish ``df`` as table ``name`` whose files live at ``path``; dropping the table
-    keeps the files."""
-    df.write.mode(mode).format(fmt).option("path", path).saveAsTable(name)
+    keeps the files.
+
+    With ``split_by``, the files are split by the values of these columns. Rows of one value are
+    gathered first, so that a value has few files, in as many tasks as its size calls for.
+    """
+    if split_by:
+        df = df.hint("rebalance", *(F.col(c) for c in split_by))
+    writer = df.write.mode(mode).format(fmt).option("path", path)
+    (writer.partitionBy(*split_by) if split_by else writer).saveAsTable(name)
     return name
 
 

@@ -93,6 +93,12 @@ def test_route_slice_filters_reach_the_scan(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+def test_the_lookup_is_what_is_broadcast(spark, sf001):
+    plan = plan_of(fire.priority_labels(spark, sf001))
+    sent = plan[plan.index("BroadcastExchange") :]
+    assert "BuildRight" in plan and "LocalTableScan" in sent and "FileScan" not in sent
+
+
 @pytest.mark.parametrize("job", [fire.busiest_months, fire.call_types_in_year, fire.worst_neighborhoods_in_year])
 def test_year_reports_push_a_text_prefilter(spark, sf001, job):
     assert "StringEndsWith(CallDate,/2018)" in plan_of(job(spark, sf001))
