@@ -5,9 +5,10 @@ text exactly if each neighbouring pair is the encoding of its own two pieces. So
 the only path through all pieces found in a text whose steps weigh 0 (the pair fits) and not
 minus infinity, which is a product of matrices over (max, +). Long texts are cut into chunks.
 A chunk's matrix says from which last piece before its start which last piece before its end is
-reached; here a row is a set of bits, since weights are 0 or minus infinity. The matrices of a
-text are combined to find the pieces at all chunk borders, and then every chunk is encoded on
-its own. Pieces never run on into a new word, so whole words inside a chunk are encoded by
+reached; since weights are 0 or minus infinity, a row is the set of what it reaches. Products of
+matrices are matrices of longer stretches: they are built pair by pair for groups of chunks, then
+for whole texts. Going back through them gives the pieces at all borders, and then every chunk is
+encoded on its own. Pieces never run on into a new word, so whole words are encoded by
 SentencePiece itself, each different word once; only words cut by a border need the path.
 """
 
@@ -18,11 +19,14 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from cairn.llm.token_files import WordIds
+from cairn.llm.words import Words, text_slices
 from cairn.sinks.workspace import staged
 from cairn.tables import read_table
 
@@ -32,8 +36,10 @@ BLANK = "▁"
 # A word with the blanks before it.
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 MAX_KEPT_WORDS = 150_000
-# Texts held as Python objects at a time; batches of long texts would take hundreds of MB.
+# Chunks held as Python objects at a time.
 SLICE_ROWS = 64
+# Chunks whose matrices are combined in one task before those of the whole text.
+GROUP = 256
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,6 +51,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # A border state: where the last piece before a border ends, and that piece; None at the start
 # of a word, where nothing before matters.
 State = tuple[int, str | None]
+Matrix = dict[State, list[State]]
 
 
 class PieceLattice:
@@ -116,6 +123,10 @@ class PieceLattice:
         self._words.update(zip(new, self._plain.encode(new, num_threads=1)))
         return [i for word in words for i in self._words[word]]
 
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of words that begin with their blanks."""
+        return self._plain.encode([word.replace(" ", BLANK) for word in words], num_threads=1)
+
     def states(self, text: str, at: int) -> list[State]:
         """All states that a path may have at a border."""
         found: list[State] = []
@@ -137,7 +148,7 @@ def _word_starts(text: str, start: int, end: int) -> tuple[int, int] | None:
     return None if first is None else (first, next(i for i in range(end, first - 1, -1) if _starts_word(text, i)))
 
 
-def chunk_matrix(lattice: PieceLattice, text: str, start: int, end: int) -> dict[State, list[State]]:
+def chunk_matrix(lattice: PieceLattice, text: str, start: int, end: int) -> Matrix:
     """For each state at ``start`` the states at ``end`` that paths through the chunk reach."""
     entries = lattice.states(text, start)
     bits = {state: 1 << i for i, state in enumerate(entries)}
@@ -156,18 +167,35 @@ def chunk_matrix(lattice: PieceLattice, text: str, start: int, end: int) -> dict
     return {state: [s for s, who in last.items() if who & bit] for state, bit in bits.items()}
 
 
-def border_states(matrices: list[dict[State, list[State]]]) -> list[State]:
-    """The states of the one whole path at all borders, from the matrices of a text's chunks.
-    Positions are counted from the start of the text."""
-    reached = [{(0, None)}]
+def combine(matrices: list[Matrix]) -> Matrix:
+    """The matrix of a whole stretch from those of its parts, pair by pair."""
+    while len(matrices) > 1:
+        pairs = zip(matrices[::2], matrices[1::2])
+        joined = [{a: list({c for b in to for c in after.get(b, ())}) for a, to in before.items()} for before, after in pairs]
+        matrices = joined + matrices[len(joined) * 2 :]
+    return matrices[0]
+
+
+def border_states(matrices: list[Matrix], entry: State, leave: State | None = None) -> list[State]:
+    """The states at all borders of the one whole path from ``entry``, to ``leave`` if it is known."""
+    reached = [{entry}]
     for matrix in matrices:
         reached.append({to for state in reached[-1] for to in matrix.get(state, ())})
-    path = [next(iter(reached[-1]))]
+    path = [leave or next(iter(reached[-1]))]
     for matrix, before in zip(reversed(matrices), reversed(reached[:-1])):
         path.append(next(state for state in before if path[-1] in matrix.get(state, ())))
     return path[::-1]
 
 
+def _written(matrix: Matrix, place: int = 0) -> str:
+    """A matrix as text, with its positions moved by ``place``."""
+    return json.dumps([[(a + place, p), [(b + place, q) for b, q in to]] for (a, p), to in matrix.items()])
+
+
+def _read(matrix: str) -> Matrix:
+    return {tuple(a): [tuple(b) for b in to] for a, to in json.loads(matrix)}
+
+
 def encode_chunk(lattice: PieceLattice, text: str, entry: State, leave: State) -> list[int]:
     """Ids of the pieces between two border states."""
     words = _word_starts(text, entry[0], leave[0])
@@ -193,17 +221,20 @@ def _read_model(spark: SparkSession, model: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def text_chunks(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """``(doc_id, row, chunk, chunks, part)``: texts as the model writes them, cut into chunks
-    with ``MARGIN`` more characters on both sides. ``row`` numbers the documents."""
-    written = F.concat(F.lit(BLANK), F.replace(F.col("text"), F.lit(" "), F.lit(BLANK)))
-    text = F.when(F.length("text") > 0, written).otherwise("")
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
-    rows = rows.withColumn("chunks", F.greatest(F.ceil(F.length("text") / chunk), F.lit(1)).cast("int"))
-    rows = rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    start = F.greatest(F.col("chunk") * chunk - MARGIN, F.lit(0))
-    part = F.substring("text", start + 1, F.col("chunk") * chunk - start + chunk + MARGIN)
-    return rows.select("doc_id", "row", "chunk", "chunks", part.alias("part"))
+def text_chunks(texts: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """``(doc_id, row, chunk, part)``: the texts of ``(doc_id, row, text)`` as the model writes them,
+    cut into chunks with ``MARGIN`` more characters on both sides."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text = BLANK + batch["text"][i].as_py().replace(" ", BLANK)
+                places = range(0, len(text), chunk)
+                parts = pa.array([text[max(at - MARGIN, 0) : at + chunk + MARGIN] for at in places])
+                ids = [pa.repeat(batch[name][i], len(places)) for name in ("doc_id", "row")]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(range(len(places)), pa.int32()), parts], names=["doc_id", "row", "chunk", "part"])
+
+    return texts.select("doc_id", "row", "text").mapInArrow(run, "doc_id long, row long, chunk int, part string")
 
 
 def _inner(number: int, part: str, chunk: int) -> tuple[int, int, int]:
@@ -213,23 +244,37 @@ def _inner(number: int, part: str, chunk: int) -> tuple[int, int, int]:
     return start, min(start + chunk, len(part)), place
 
 
-def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
+def spaced_words(data: np.ndarray, texts: np.ndarray) -> Words:
+    """The words of texts, each with the blanks before it; together they are the whole text."""
+    blank = data == ord(" ")
+    starts = blank.copy()
+    starts[1:] &= ~blank[:-1]
+    starts[texts[:-1][np.diff(texts) > 0]] = True
+    starts = np.flatnonzero(starts)
+    return Words(data, texts, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, texts))
+
+
+def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK, group: int = GROUP) -> DataFrame:
     """``(doc_id, chunk, ids)``: the ids of each text, in order of ``chunk``.
 
     ``model`` is a byte-pair SentencePiece model that the caller's machine can read. The ids of
-    a text are those that SentencePiece gives for it. Texts up to ``chunk`` characters are one
-    row; null and empty texts have one row without ids; repeated rows are encoded one by one.
+    a text are those that SentencePiece gives for it. Texts shorter than ``chunk`` characters are
+    one row; null and empty texts have one row without ids; repeated rows are encoded one by one.
     """
     content = _read_model(docs.sparkSession, model)
-    chunks = text_chunks(docs, chunk)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(content.value)
-        for batch in _slices(batches):
-            ids = [lattice.words(text) for text in batch["part"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["chunk"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "chunk", "ids"]
-            )
+        encode = WordIds(lattice.encode)
+        for batch in batches:
+            for at, data, texts in text_slices(batch.column(1)):
+                ids, sizes = encode.of(spaced_words(data, texts))
+                offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(sizes)), pa.repeat(pa.scalar(0, pa.int32()), len(sizes)), pa.ListArray.from_arrays(offsets, pa.array(ids))],
+                    names=["doc_id", "chunk", "ids"],
+                )
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(content.value)
@@ -237,16 +282,23 @@ def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
             found = []
             for number, part in zip(batch["chunk"].to_pylist(), batch["part"].to_pylist()):
                 start, end, place = _inner(number, part, chunk)
-                matrix = chunk_matrix(lattice, part, start, end)
-                moved = [[(a + place, p), [(b + place, q) for b, q in to]] for (a, p), to in matrix.items()]
-                found.append(json.dumps(moved))
+                found.append(_written(chunk_matrix(lattice, part, start, end), place))
             yield pa.RecordBatch.from_arrays([batch["row"], batch["chunk"], pa.array(found)], names=["row", "chunk", "matrix"])
 
-    def borders(text: pa.Table) -> pa.Table:
-        text = text.sort_by("chunk")
-        read = [{tuple(a): [tuple(b) for b in to] for a, to in json.loads(m)} for m in text["matrix"].to_pylist()]
-        states = [json.dumps(s) for s in border_states(read)]
-        return pa.table({"row": text["row"], "chunk": text["chunk"], "entry": states[:-1], "leave": states[1:]})
+    def combined(part: pa.Table) -> pa.Table:
+        part = part.sort_by("chunk")
+        return pa.table({"row": part["row"][:1], "group": part["group"][:1], "whole": [_written(combine([_read(m) for m in part["matrix"].to_pylist()]))]})
+
+    def group_borders(text: pa.Table) -> pa.Table:
+        text = text.sort_by("group")
+        states = [json.dumps(s) for s in border_states([_read(m) for m in text["whole"].to_pylist()], (0, None))]
+        return pa.table({"row": text["row"], "group": text["group"], "entry": states[:-1], "leave": states[1:]})
+
+    def chunk_borders(part: pa.Table) -> pa.Table:
+        part = part.sort_by("chunk")
+        ends = (tuple(json.loads(part[name][0].as_py())) for name in ("entry", "leave"))
+        states = [json.dumps(s) for s in border_states([_read(m) for m in part["matrix"].to_pylist()], *ends)]
+        return pa.table({"row": part["row"], "chunk": part["chunk"], "entry": states[:-1], "leave": states[1:]})
 
     def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(content.value)
@@ -261,11 +313,17 @@ def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
             )
 
     schema = "doc_id long, chunk int, ids array<int>"
-    short = chunks.where("chunks = 1").mapInArrow(whole, schema)
-    long = staged(chunks.where("chunks > 1"), "text-chunks")
+    # The model puts a blank before every text.
+    spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), "text"))
+    short = rows.where(F.length("text") < chunk).select("doc_id", spaced.alias("text")).mapInArrow(whole, schema)
+    long = rows.where(F.length("text") >= chunk).withColumn("row", F.monotonically_increasing_id())
+    long = staged(text_chunks(long, chunk), "text-chunks")
     found = long.select("row", "chunk", "part").repartition("row", "chunk").mapInArrow(matrices, "row long, chunk int, matrix string")
-    found = found.groupBy("row").applyInArrow(borders, "row long, chunk int, entry string, leave string")
-    return short.unionByName(long.join(found, ["row", "chunk"]).mapInArrow(between, schema))
+    found = staged(found.withColumn("group", F.floor(F.col("chunk") / group).cast("int")), "chunk-matrices")
+    groups = found.groupBy("row", "group").applyInArrow(combined, "row long, group int, whole string")
+    groups = groups.groupBy("row").applyInArrow(group_borders, "row long, group int, entry string, leave string")
+    borders = found.join(groups, ["row", "group"]).groupBy("row", "group").applyInArrow(chunk_borders, "row long, chunk int, entry string, leave string")
+    return short.unionByName(long.join(borders, ["row", "chunk"]).mapInArrow(between, schema))
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -277,11 +335,23 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         written = [
             bytes([int(p.piece[1:-1], 16)]) if p.type == p.BYTE else p.piece.replace(BLANK, " ").encode() for p in proto.pieces
         ]
-        for batch in _slices(batches):
-            texts = [b"".join([written[i] for i in ids]).decode("utf-8", "replace") for ids in batch["ids"].to_pylist()]
-            # The model puts a blank before every text.
-            texts = [t if n else t[1:] for n, t in zip(batch["chunk"].to_pylist(), texts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+        # The model puts a blank before every text, so pieces come a second time without theirs.
+        pieces = pa.array(written + [piece.removeprefix(b" ") for piece in written], pa.large_binary())
+        for batch in batches:
+            ids = batch["ids"]
+            bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            flat = ids.flatten().to_numpy().astype(np.int64)
+            flat[bounds[:-1][(np.diff(bounds) > 0) & (batch["chunk"].to_numpy() == 0)]] += len(written)
+            # The bytes of all pieces lie behind one another; only the bounds of the texts are new.
+            found = pieces.take(pa.array(flat))
+            _, places, data = found.buffers()
+            places = np.frombuffer(places, dtype=np.int64)[: len(flat) + 1]
+            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(places[bounds].tobytes()), data])
+            try:
+                texts = texts.cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:
+                texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
 
     return encoded.mapInArrow(run, "doc_id long, chunk int, ids array<int>, text string")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cairn.llm.words import find_words, text_slices
+from cairn.llm.words import Words, find_words, text_slices
 from cairn.sinks.workspace import fresh_folder, staged
 from cairn.tables import read_table
 
@@ -73,7 +73,10 @@ class WordIds:
 
     def __call__(self, data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        words = find_words(data, texts)
+        return self.of(find_words(data, texts))
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of given words in a row, and how many those of each text have."""
         different, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self._ids) > MAX_KEPT_IDS:
             self._forget()
@@ -82,7 +85,7 @@ class WordIds:
         inside = at < len(self._hashes)
         new[inside] = self._hashes[at[inside]] != different[inside]
         if new.any():
-            raw = data.tobytes()
+            raw = words.data.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
             self._learn(different[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
             at = np.searchsorted(self._hashes, different)

@@ -152,13 +152,13 @@ def test_filter_grows_with_what_it_holds(spark, n):
     assert 0.12 < np.unpackbits(bloom_scoring.fill_filter(grams)).mean() < 0.21
 
 
-@pytest.mark.parametrize("chunk", [70, 40_000])
-def test_pieces_equal_sentencepiece(docs, chunk):
+@pytest.mark.parametrize("chunk, group", [(70, 256), (70, 3), (40_000, 256)])
+def test_pieces_equal_sentencepiece(docs, chunk, group):
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
     some = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    encoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(some, path, chunk), path).orderBy("doc_id", "chunk").collect()
+    encoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(some, path, chunk, group), path).orderBy("doc_id", "chunk").collect()
     model = SentencePieceProcessor(model_file=path)
     for doc_id, text, *_ in some.collect():
         parts = [r for r in encoded if r["doc_id"] == doc_id]
