@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.components import component_labels
@@ -273,21 +273,50 @@ def _links(part: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+# Sets whose sizes differ by more can't be similar; a little above 100 / SIMILAR_PERCENT.
+SIZE_STEP = 1.26
+
+
+def row_blocks(families: DataFrame) -> DataFrame:
+    """``(family, level, first, blocks, low, high)``: how the rows of each family fall into blocks of
+    about ``ROW_BLOCK``, from ``(row, family, level)``.
+
+    A row's level is its set size on a scale of ``SIZE_STEP``, so similar rows are on the same level
+    or on neighbouring ones. Each level has blocks of its own, numbered from ``first``; ``low`` to
+    ``high`` are those that its rows are compared with. A family that fits into one block has one.
+    """
+    levels = families.groupBy("family", "level").agg(F.count("*").alias("n"))
+    family = Window.partitionBy("family").orderBy("level")
+    levels = levels.withColumn("whole", F.sum("n").over(Window.partitionBy("family")) <= ROW_BLOCK)
+    levels = levels.withColumn("blocks", F.ceil(F.col("n") / ROW_BLOCK))
+    levels = levels.withColumn("first", F.sum("blocks").over(family) - F.col("blocks"))
+    ends = F.col("first") + F.col("blocks")
+    low = F.when(F.lag("level").over(family) == F.col("level") - 1, F.lag("first").over(family))
+    high = F.when(F.lead("level").over(family) == F.col("level") + 1, F.lead(ends).over(family))
+    one = lambda value, otherwise: F.when(F.col("whole"), F.lit(value).cast("long")).otherwise(otherwise)
+    return levels.select(
+        "family", "level", "whole", one(0, F.col("first")).alias("first"), one(1, F.col("blocks")).alias("blocks"),
+        one(0, F.coalesce(low, F.col("first"))).alias("low"),
+        one(0, F.coalesce(high, ends) - 1).alias("high"),
+    )
+
+
 def similar_rows(sets: DataFrame, families: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` between similar rows that connect all rows linked with one another.
 
-    A family is cut into blocks of about ``ROW_BLOCK`` rows, and each pair of blocks is a group
-    of its own; families that fit into one block share groups.
+    A family is cut into blocks by set size, and each pair of blocks that can hold similar rows is a
+    group of its own; families that fit into one block share groups.
     """
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / ROW_BLOCK).alias("blocks"))
+    level = F.floor(F.log(F.size("grams")) / float(np.log(SIZE_STEP)))
+    sized = families.join(sets.select("row", level.alias("level")), "row")
+    blocks = staged(row_blocks(sized), "row-blocks")
     groups = families.count() // (4 * ROW_BLOCK) + 1
-    placed = sets.join(families.join(sizes, "family"), "row")
-    placed = placed.withColumn("at", F.pmod(F.xxhash64("row"), "blocks"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    group = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(groups))).otherwise(F.col("family"))
+    placed = sets.withColumn("level", level).join(families, "row").join(blocks, ["family", "level"])
+    placed = placed.withColumn("at", F.col("first") + F.pmod(F.xxhash64("row"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence("low", "high")))
+    group = F.when(F.col("whole"), F.pmod(F.xxhash64("family"), F.lit(groups))).otherwise(F.col("family"))
     placed = placed.select(
-        "row", "grams", "family", "at", (F.col("blocks") == 1).alias("whole"), group.alias("group"),
-        F.least("at", "other").alias("low"), F.greatest("at", "other").alias("high"),
+        "row", "grams", "family", "at", "whole", group.alias("group"), F.least("at", "other").alias("low"), F.greatest("at", "other").alias("high"),
     )
     return placed.groupBy("whole", "group", "low", "high").applyInArrow(_links, "a long, b long")
 
@@ -308,8 +337,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     families = staged(row_families(sets), "row-families")
     labels = component_labels(similar_rows(sets, families))
     named = members.join(labels.withColumnRenamed("node", "row"), "row", "left")
-    named = named.withColumn("label", F.coalesce("label", "row"))
-    least = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("least"))
+    named = staged(named.withColumn("label", F.coalesce("label", "row")), "component-members")
+    # Stored, so that Spark can split the join below at a large component.
+    least = staged(named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("least")), "component-names")
     return named.join(least, "label", "left").select(
         "doc_id", "n_shingles", F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id")
     )
@@ -319,13 +349,15 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: exactly one row of each component stays, the
     one with the smallest id or, among rows with equal ids or none, the first. Rows without words
     have no duplicates."""
-    # Stored, so that a row has the same number whenever it is read.
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
-    found = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = found.groupBy("component_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    # Stored, so that a row has the same number whenever it is read. The whole row goes into one
+    # column, so that its own columns may have any names.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), whole), "numbered-documents")
+    found = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    found = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias("row"))
+    return rows.join(kept, "row", "left_semi").select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

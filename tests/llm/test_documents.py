@@ -80,6 +80,12 @@ def test_one_row_of_each_component_stays(spark):
     assert Counter(map(tuple, kept)) == Counter([(3, a), (None, b), (5, None)])
 
 
+def test_duplicates_are_dropped_whatever_the_columns_are_called(spark):
+    rows = [(777, 1, "x y z", "k"), (778, 2, "x y z", "l"), (779, 3, None, "m")]
+    docs = spark.createDataFrame(rows, "_row long, doc_id long, text string, `a.b` string")
+    assert sorted(map(tuple, jaccard_join.one_of_each(docs).collect())) == [rows[0], rows[2]]
+
+
 def test_verdict_counts(docs, labels):
     found = Counter(tuple(r)[:7] for r in quality_rules.judge_documents(docs, labels).collect())
     expected = Counter()
@@ -108,6 +114,46 @@ def test_spread_lines_survive_once(docs):
     assert len(texts) == docs.count() and sum(NOTICE in (t or "") for t in texts) == 1
 
 
+def test_lines_are_cut_as_a_plain_count_says(spark):
+    # Made-up lines of all lengths on 1 to 24 sites; some documents have a line twice or no site.
+    draw = np.random.default_rng(9)
+    spread = {f"line {i} {'x' * (i % 30)}".strip(): int(draw.integers(1, 25)) for i in range(80)} | {"Menu": 24, "Log in": 19, "A long line on ten sites": 10}
+    texts = [[] for _ in range(50)]
+    for line, sites in spread.items():
+        for site in draw.permutation(24)[:sites]:
+            texts[site + 24 * int(draw.integers(0, 2))].append(f" {line}\t")
+    texts[0] += [" Menu", "", "  ", "Menu"]
+    rows = [(i, "\n".join(t), f"site{i % 24}" if i < 48 else None) for i, t in enumerate(texts)]
+    limit = lambda line: 20 if len(line) < 20 else 10
+    seen, expected = set(), {}
+    for i, text, _ in rows:
+        kept = []
+        for line in text.split("\n"):
+            word = line.strip()
+            if word not in seen or not word or spread[word] < limit(word):
+                kept.append(line)
+            seen.add(word)
+        expected[i] = "\n".join(kept)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    assert {r["doc_id"]: r["text"] for r in line_spread.without_spread_lines(docs).collect()} == expected
+
+
+def test_rows_of_a_large_family_meet_only_similar_sizes(spark, monkeypatch):
+    # Made-up texts that all share their first words, so they are one family, of 20 to 400 words.
+    monkeypatch.setattr(jaccard_join, "ROW_BLOCK", 8)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[:n]) for n in range(20, 400, 3)]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    sizes, expected = [n - 4 for n in range(20, 400, 3)], [0]
+    for i in range(1, len(sizes)):
+        expected.append(expected[-1] if 100 * sizes[i - 1] >= 80 * sizes[i] else i)
+    assert [found[i] for i in range(len(texts))] == expected
+    rows = spark.createDataFrame([(i, 0, i // 50) for i in range(1000)], "row long, family long, level long")
+    blocks = jaccard_join.row_blocks(rows).collect()
+    pairs = sum(b["blocks"] * (b["high"] - b["low"] + 1) for b in blocks)
+    assert pairs < 0.2 * sum(b["blocks"] for b in blocks) ** 2
+
+
 def test_token_files_hold_the_ids_of_whole_texts(spark, docs, scratch):
     from tokenizers import Tokenizer
 
