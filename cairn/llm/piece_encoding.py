@@ -36,7 +36,7 @@ BLANK = "▁"
 # A word with the blanks before it.
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
 MAX_KEPT_WORDS = 150_000
-# Chunks held as Python objects at a time.
+# Chunks held as Python objects, or decoded, at a time.
 SLICE_ROWS = 64
 # Chunks whose matrices are combined in one task before those of the whole text.
 GROUP = 256
@@ -337,7 +337,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
         ]
         # The model puts a blank before every text, so pieces come a second time without theirs.
         pieces = pa.array(written + [piece.removeprefix(b" ") for piece in written], pa.large_binary())
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch["ids"]
             bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
             flat = ids.flatten().to_numpy().astype(np.int64)
