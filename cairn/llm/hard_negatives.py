@@ -73,7 +73,7 @@ def highest(scores: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     return places[np.lexsort((places, ~found))]
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
+def padded_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
     sizes = np.diff(vectors.offsets.to_numpy())
     out = np.zeros((len(vectors), int(sizes.max(initial=0))), dtype=np.int64)
@@ -109,14 +109,14 @@ def _compare(rows: DataFrame, anchors: DataFrame, blocks: int, choose: Callable,
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, kept, packed = None, [], None
+        at, kept, packed, previous = None, [], None, None
         for batch in batches:
             number, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             ends = np.append(np.flatnonzero((np.diff(number) != 0) | (asks[1:] != asks[:-1])) + 1, len(number))
             for start, end in zip(np.append(0, ends[:-1]), ends):
                 part = batch.slice(start, end - start)
                 if number[start] != at:
-                    at, kept, packed = number[start], [], None
+                    at, kept, packed, previous = number[start], [], None, None
                 if not asks[start]:
                     kept.append(part)
                     continue
@@ -124,11 +124,10 @@ def _compare(rows: DataFrame, anchors: DataFrame, blocks: int, choose: Callable,
                     table = pa.Table.from_batches(kept).combine_chunks()
                     ids, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
                     labels = table["label"].to_numpy()[first]
-                    packed, kept = PackedVectors(_matrix(table["v"].chunk(0))[first]), []
+                    packed, kept = PackedVectors(padded_matrix(table["v"].chunk(0))[first]), []
                 if packed is None:
                     continue
                 found = []
-                previous = None
                 for anchor in part.to_pylist():
                     if anchor["vec_id"] != previous:
                         previous = anchor["vec_id"]

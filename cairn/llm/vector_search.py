@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.hard_negatives import padded_matrix
 from cairn.tables import read_table
 
 TOP = 20
@@ -68,29 +69,48 @@ def cover_tree(vectors: np.ndarray) -> Node:
     return cover(np.arange(len(vectors)), centre, np.linalg.norm(vectors - centre, axis=1))
 
 
+def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of whole-number vectors: by floating point where that is exact."""
+    most = left.shape[1] * float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0))
+    if most < 2**53:
+        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+    return left @ right.T
+
+
 def search_pair(queries: np.ndarray, own: np.ndarray, data: np.ndarray, ids: np.ndarray, top: int = TOP) -> np.ndarray:
     """``(query position, data position, score)`` of the ``top`` highest inner products of each
     query; of equal ones those with the smaller data position. ``own`` are the queries' ids,
     which don't match in ``ids``."""
-    n = len(data)
-    # Score and position in one number, so that its order is the order of results.
+    width = min(queries.shape[1], data.shape[1])
+    queries, data = queries[:, :width], data[:, :width]
     lowest = np.iinfo(np.int64).min
+    # Scores and positions held for each query, the best first.
     held = np.full((len(queries), top), lowest)
+    places = np.full((len(queries), top), len(data))
 
     def highest(q: Node, d: Node) -> float:
         gap = np.linalg.norm(q.centre) * d.radius + np.linalg.norm(d.centre) * q.radius
-        return float(q.centre @ d.centre) + gap + q.radius * d.radius
+        bound = float(q.centre @ d.centre) + gap + q.radius * d.radius
+        # Some slack for rounding.
+        return bound + 0.5 + 1e-9 * abs(bound)
 
     def compare(asked: np.ndarray, rows: np.ndarray) -> None:
-        new = (queries[asked] @ data[rows].T).astype(np.int64) * n - rows
+        new = products(queries[asked], data[rows])
         new[own[asked][:, None] == ids[rows]] = lowest
-        every = np.hstack([held[asked], new])
-        held[asked] = np.partition(every, every.shape[1] - top, axis=1)[:, -top:]
+        limit = held[asked, -1]
+        if len(rows) > top:
+            limit = np.maximum(limit, np.partition(new, len(rows) - top, axis=1)[:, -top])
+        query, column = np.nonzero((new >= limit[:, None]) & (new > lowest))
+        query = np.concatenate([np.repeat(np.arange(len(asked)), top), query])
+        score = np.concatenate([held[asked].ravel(), new[query[len(asked) * top :], column]])
+        place = np.concatenate([places[asked].ravel(), rows[column]])
+        order = np.lexsort((place, ~score, query))
+        best = order[np.searchsorted(query[order], np.arange(len(asked)))[:, None] + np.arange(top)]
+        held[asked], places[asked] = score[best], place[best]
 
     def visit(q: Node, d: Node, bound: float) -> None:
-        worst = held[q.rows].min()
-        # Half a point of slack for rounding; scores are whole numbers.
-        if worst > lowest and bound + 0.5 < -(-worst // n):
+        worst = held[q.rows, -1].min()
+        if worst > lowest and bound < worst:
             return
         if not q.children and not d.children:
             for i in range(0, len(q.rows), PIECE):
@@ -102,12 +122,10 @@ def search_pair(queries: np.ndarray, own: np.ndarray, data: np.ndarray, ids: np.
         for high, i in sorted(((highest(*pair), i) for i, pair in enumerate(pairs)), reverse=True):
             visit(*pairs[i], high)
 
-    roots = cover_tree(queries), cover_tree(data)
+    roots = cover_tree(queries.astype(np.float64)), cover_tree(data.astype(np.float64))
     visit(*roots, highest(*roots))
-    query, place = np.nonzero(held > lowest)
-    found = held[query, place]
-    position = -found % n
-    return np.stack([query, position, (found + position) // n])
+    query, rank = np.nonzero(held > lowest)
+    return np.stack([query, places[query, rank], held[query, rank]])
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -128,15 +146,11 @@ def _blocks(vectors: DataFrame, count: int, size: int, names: tuple[str, str, st
     return packed.select(names[0], F.col("all.vec_id").alias(names[1]), F.col("all.v").alias(names[2]))
 
 
-def _matrix(vectors: pa.ListScalar) -> np.ndarray:
-    return np.stack(vectors.values.to_numpy(zero_copy_only=False)).astype(np.float64)
-
-
 def highest_products(vectors: DataFrame, step: int = QUERY_STEP, top: int = TOP) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for every vector whose id is divisible by ``step``
     the ``top`` others with the highest inner product, all if there are fewer.
 
-    Vectors have one length. A repeated id never matches itself; an empty table gives an empty
+    A component that a shorter vector lacks counts as 0. A repeated id never matches itself; an empty table gives an empty
     result; columns other than ``vec_id`` and ``embedding`` are not read.
     """
     whole = whole_vectors(vectors)
@@ -152,7 +166,7 @@ def highest_products(vectors: DataFrame, step: int = QUERY_STEP, top: int = TOP)
             for own, asked, ids, data in zip(*(batch.column(i) for i in range(4))):
                 own, ids = own.values.to_numpy(), ids.values.to_numpy()
                 order = np.argsort(ids, kind="stable")
-                query, position, score = search_pair(_matrix(asked), own, _matrix(data)[order], ids[order], top)
+                query, position, score = search_pair(padded_matrix(asked.values), own, padded_matrix(data.values)[order], ids[order], top)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own[query]), pa.array(ids[order][position]), pa.array(score)], names=["query_id", "vec_id", "score"]
                 )

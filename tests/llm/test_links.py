@@ -5,15 +5,21 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pytest
 
+from cairn.llm import vector_search
 from cairn.llm.tool_calls import link_tool_calls
 from cairn.llm.vector_search import highest_products
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("scale", [1, 300_000])
+def test_search_equals_brute_force(spark, scale):
     draw = np.random.default_rng(3)
     vectors = np.concatenate([draw.normal(size=(300, 6)), np.tile(draw.normal(size=6), (90, 1))])
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1.0, None] * 3), (902, [float("nan")] * 6)]
+    vectors[7::50, 4:] = 0
+    vectors *= scale
+    # Some vectors are shorter by components that are 0.
+    rows = [(i, v[: 4 if i % 50 == 7 else 6].tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1.0, None] * 3), (902, [float("nan")] * 6)]
     found = highest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     whole, expected = np.floor(64 * vectors).astype(int), []
     for q in range(0, len(vectors), 20):
@@ -22,6 +28,18 @@ def test_search_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_clustered_vectors_need_few_comparisons(monkeypatch):
+    draw = np.random.default_rng(8)
+    centres = 5_000 * np.eye(12)
+    data = (centres[draw.integers(0, 12, 12_000)] + draw.normal(size=(12_000, 12)) * 20).astype(np.int64)
+    queries, compared, plain = data[::20], [], vector_search.products
+    monkeypatch.setattr(vector_search, "products", lambda a, b: compared.append(len(a) * len(b)) or plain(a, b))
+    query, place, score = vector_search.search_pair(queries, np.full(len(queries), -1), data, np.arange(len(data)))
+    assert sum(compared) < 0.3 * len(queries) * len(data)
+    exact = queries @ data.T
+    assert (score.reshape(-1, 20) == -np.sort(-exact, axis=1)[:, :20]).all() and (exact[query, place] == score).all()
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: a chain, a circle, a wrong type, an unknown tool, a repeated row.
     calls = [
