@@ -28,8 +28,9 @@ from cairn.sinks.workspace import staged
 from cairn.tables import read_table
 
 SIMILAR_PERCENT = 80
-# N-grams in one block of columns, and rows in one block of a large family.
-COLUMN_BLOCK = 4_000_000
+# N-grams in one block of columns, which take about 50 times as many bytes while they are sorted,
+# and rows in one block of a large family.
+COLUMN_BLOCK = 2_000_000
 ROW_BLOCK = 512
 # A block of columns is set by text size; a word and its blank take about so many bytes.
 WORD_BYTES = 6
@@ -107,7 +108,8 @@ def _column_blocks(docs: DataFrame, blocks: int) -> DataFrame:
         kept = np.zeros(len(every), dtype=bool)
         kept[first] = True
         kept &= size > 0
-        gram = np.concatenate(grams)[np.repeat(kept, size)] >> np.uint64(16)
+        gram = np.concatenate(grams)[np.repeat(kept, size)]
+        gram >>= np.uint64(16)
         every, size = every[kept], size[kept]
         if not len(gram):
             return
