@@ -1,15 +1,12 @@
 """Scoring documents with a language model whose counts lie in a Bloom filter.
 
-The model predicts a text character by character, byte-wise, from the ``ORDER - 1`` bytes
-before it. Counts of byte n-grams are kept on a logarithmic scale: an n-gram of level ``j`` is
-in the filter together with each of the numbers 1 to ``j``. Probing for these numbers finds
-the level again, so the filter needs a few bits per n-gram and never holds the n-gram itself.
-A probability mixes the estimates of all orders, down to a uniform one, so none is 0.
-
-These n-grams are few enough for every task to hold the filter. What grows with the corpus are
-pairs of following words. Their exact counts are summed in blocks and sent back to the parts of
-the corpus that have them; a word's probability after the one before it mixes its share there
-with that of its letters.
+The model predicts each word from the one before it. Counts of words and of pairs of following
+words are kept on a logarithmic scale: a pair of level ``j`` is in the filter together with each
+of the numbers 1 to ``j``. Probing for these numbers finds the level again, so the filter needs
+a few bits per pair and never holds the pair itself. It grows with the corpus and is sent to
+every task. A filter above ``FILTER_BYTES`` is cut by groups of words and sent one cell at a
+time: a cell holds the pairs of two groups and the words of both, which is all that scoring these
+pairs needs, and the texts are read once for each cell.
 
 Beside the model's score stands a base score: each word by its own smoothed share of the
 training words, from exact counts.
@@ -18,11 +15,10 @@ training words, from exact counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,31 +29,22 @@ from cairn.tables import read_table
 FOLDS = 7
 HELD_OUT_FOLD = 2
 
-ORDER = 6
-PROBES = 3
-# The filter is cut into segments, so that tasks can fill them apart; an n-gram has all its bits
-# in one. There are as many as keep the share of set bits near FILLED, however large the corpus
-# is: of n-grams that are not in the filter, one in 100 is then taken for known.
-SEGMENT_BYTES = 1 << 18
-FILLED = 0.2
-# Weight of a context seen n times against shorter ones: n / (n + PRIOR).
-PRIOR = 3.0
-SYMBOLS = 256
+# With four probes and this share of set bits, one in 120 pairs that are not in the filter is
+# taken for known.
+PROBES = 4
+FILLED = 0.3
+BITS_PER_ENTRY = PROBES / -np.log1p(-FILLED)
 MAX_LEVEL = 60
+# Most bytes of the filter that are sent to the tasks at once.
+FILTER_BYTES = 256 << 20
+# Tokens whose pairs one task puts into the filter, or sums before it hands them on.
+SEGMENT_TOKENS = 2_000_000
 # Words whose exact counts are sent to every task: all that are frequent enough for the table
 # to hold at most this many. The other words are looked up by a join.
 COMMON_WORDS = 500_000
-# Different values counted by a task before it hands them on.
-HELD_VALUES = 2_000_000
-# Scores of n-grams kept by a task: 2 to this power, 16 bytes each.
-SLOT_BITS = 21
-# Share of the word before in a word's probability; the letters have the rest.
+# Share of the word before in a word's probability; the word's own frequency has the rest.
 PAIR_SHARE = 0.5
-# Bytes of text whose words are looked up together, and words in one block of pairs.
-PART_BYTES = 8 << 20
-PAIR_BLOCK = 500_000
 
-_BLANK, _END = 0x20, 0x0A
 # Stands for the start and the end of a text among word hashes.
 _EDGE = np.uint64(0x5851F42D4C957F2D)
 
@@ -67,82 +54,38 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
 
 
-def _plain_bytes(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Texts as the model sees them: words in lower case, a blank after each, then an end.
-
-    Returns these bytes, the bounds of the texts in them, the word hashes and word bounds.
-    """
+def _tokens(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text, with an edge after each text, and the texts' bounds."""
     words = find_words(data, texts, lower=True)
-    sizes = words.ends - words.starts + 1
-    ends = np.cumsum(sizes) + np.repeat(np.arange(len(words.counts)), words.counts)
-    out = np.full(int(sizes.sum()) + len(words.counts), _BLANK, dtype=np.uint8)
-    to = np.repeat(ends - sizes, sizes - 1) + _ranges(sizes - 1)
-    out[to] = words.data[np.repeat(words.starts, sizes - 1) + _ranges(sizes - 1)]
-    bounds = np.append(0, np.cumsum(span_sums(sizes, words.bounds) + 1))
-    out[bounds[1:] - 1] = _END
-    return out, bounds, words.hashes(), words.bounds
-
-
-def _ranges(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, .. for each size, one after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
-
-
-def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each byte, as a number; the last byte is its lowest. What lies
-    before the start of a text counts as end bytes."""
-    gram = data.astype(np.uint64)
-    since = _ranges(np.diff(bounds))
-    for k in range(1, ORDER):
-        before = np.full(len(data), _END, dtype=np.uint64)
-        before[k:] = data[:-k]
-        before[since < k] = _END
-        gram |= before << np.uint64(8 * k)
-    return gram
-
-
-def text_parts(docs: DataFrame) -> DataFrame:
-    """``(part, doc_id, held_out, text)``: documents in parts of a few MB of text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for at, _, texts in text_slices(batch.column(2), PART_BYTES):
-                some = batch.slice(at, len(texts) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(some.num_rows, part)), *some.columns], names=["part", "doc_id", "held_out", "text"]
-                )
-                part += 1
-
-    rows = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
-    return rows.mapInArrow(run, "part long, doc_id long, held_out boolean, text string")
-
-
-def _pair_keys(words: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word and each end of a text: a key of what stands before it, and one of both.
-    Also the bounds of the texts in these."""
-    bounds = of + np.arange(len(of))
-    inside = np.ones(bounds[-1], dtype=bool)
+    bounds = words.bounds + np.arange(len(words.bounds))
+    tokens = np.full(bounds[-1], _EDGE)
+    inside = np.ones(len(tokens), dtype=bool)
     inside[bounds[1:] - 1] = False
-    tokens = np.full(len(inside), _EDGE)
-    tokens[inside] = words
-    before = mix64(np.append(_EDGE, tokens)[:-1])
-    # 48 bits tell pairs apart and are sent in less room.
-    return before >> np.uint64(16), mix64(before + tokens) >> np.uint64(16), bounds
+    tokens[inside] = words.hashes()
+    return tokens, bounds
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers grouped by significance of their bytes, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """What stands before each token; before a text's first word stands the last text's edge."""
+    return np.append(_EDGE, tokens)[:-1]
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+# Keys have 48 bits: enough to tell pairs apart, and sent in less room.
+def _word_keys(tokens: np.ndarray) -> np.ndarray:
+    return mix64(tokens) >> np.uint64(16)
+
+
+def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix64(mix64(before) + tokens) >> np.uint64(16)
+
+
+def _scaled(hashes: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+    """Numbers from 0 to ``n - 1``, in the order of the hashes' lower 32 bits."""
+    return ((hashes & np.uint64(0xFFFFFFFF)) * np.asarray(n, dtype=np.uint64)) >> np.uint64(32)
 
 
-def _read_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in column.to_pylist()]
+def _groups(tokens: np.ndarray, groups: int) -> np.ndarray:
+    return _scaled(tokens, groups).astype(np.int64)
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,222 +95,199 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.add.reduceat(n[order], starts) if len(starts) else n
 
 
-def _trained_keys(held: pa.Array, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys of texts, in order, and how often each occurs in those trained on."""
-    keys, counts = [], []
-    trained = ~held.to_numpy(zero_copy_only=False)
-    for at, data, texts in text_slices(column):
-        words = find_words(data, texts, lower=True)
-        before, both, bounds = _pair_keys(words.hashes(), words.bounds)
-        keys += before, both
-        counts += [np.repeat(trained[at : at + len(texts) - 1], np.diff(bounds)).astype(np.int64)] * 2
-    return _summed(np.concatenate(keys), np.concatenate(counts))
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers grouped by significance of their bytes, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _pair_blocks(texts: DataFrame, blocks: int) -> DataFrame:
-    """``(block, part, keys, counts)``: the different keys of each part, packed, and how often
-    each occurs there in training. A frequent pair is sent once for each part."""
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)] if len(parts) else [0]
-            for first, last in zip(edges[:-1], edges[1:]):
-                key, n = _trained_keys(batch.column(1).slice(first, last - first), batch.column(2).slice(first, last - first))
-                block = ((key >> np.uint64(16)) * np.uint64(blocks)) >> np.uint64(32)
-                cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-                for b in np.flatnonzero(np.diff(cuts)):
-                    some = slice(cuts[b], cuts[b + 1])
-                    steps = np.diff(key[some], prepend=np.uint64(0))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(b)]), pa.array([int(parts[first])]), pa.array([_packed(steps)]), pa.array([_packed(n[some])])],
-                        names=["block", "part", "keys", "counts"],
-                    )
 
-    return texts.select("part", "held_out", "text").mapInArrow(run, "block long, part long, keys binary, counts binary")
+def count_words(texts: DataFrame) -> DataFrame:
+    """``(value, n)``: how often each token, by hash, occurs in the texts not held out."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for _, data, texts in text_slices(batch.column(0)):
+                held.append(np.unique(_tokens(data, texts)[0], return_counts=True))
+                if sum(len(v) for v, _ in held) > SEGMENT_TOKENS:
+                    yield rows(held)
+                    held = []
+        if held:
+            yield rows(held)
 
-def _count_block(block: pa.Table) -> pa.Table:
-    """For each part that has keys of this block, those that occur in the training texts of other
-    parts, and how often. A part counts its own texts itself, so most pairs are not sent back."""
-    parts, which = np.unique(block["part"].to_numpy(), return_inverse=True)
-    keys, counts = _read_keys(block["keys"]), [_unpacked(x, np.int64) for x in block["counts"].to_pylist()]
-    order = np.argsort(which, kind="stable")
-    own = []
-    for rows in np.split(order, np.flatnonzero(np.diff(which[order])) + 1):
-        one = len(rows) == 1
-        own.append((keys[rows[0]], counts[rows[0]]) if one else _summed(*(np.concatenate([x[i] for i in rows]) for x in (keys, counts))))
-    every, total = _summed(*(np.concatenate(x) for x in zip(*own)))
-    found, others = [], []
-    for some, n in own:
-        more = total[np.searchsorted(every, some)] - n
-        found.append(_packed(np.diff(some[more > 0], prepend=np.uint64(0))))
-        others.append(_packed(more[more > 0]))
-    return pa.table({"part": parts, "keys": pa.array(found, pa.binary()), "counts": pa.array(others, pa.binary())})
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        values, n = _summed(*(np.concatenate(x) for x in zip(*held)))
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["value", "n"])
 
+    counted = texts.where("NOT held_out").select("text").mapInArrow(run, "value long, n long")
+    return counted.groupBy("value").agg(F.sum("n").alias("n"))
 
-def pair_counts(texts: DataFrame, tokens: int) -> DataFrame:
-    """``(part, keys, counts)``: what the texts of each part need to know of word pairs."""
-    blocks = _pair_blocks(texts, tokens // PAIR_BLOCK + 1)
-    return blocks.groupBy("block").applyInArrow(_count_block, "part long, keys binary, counts binary")
 
+# The filter consists of parts: part g holds the words of group g, and part
+# groups * (1 + a) + b the pairs of a word of group a and a following one of group b. Each part
+# is cut into segments by key, so that tasks can fill them apart.
+_BLOCKS = "block long, keys binary, counts binary"
 
-def count_training(texts: DataFrame) -> DataFrame:
-    """``(kind, value, n)`` over the documents that are not held out: words by hash (kind 0),
-    n-grams of ``ORDER`` bytes (kind 1), all words and all texts (kind 2, values 0 and 1)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
-        totals = np.zeros(2, dtype=np.int64)
+def _blocks(parts: np.ndarray, keys: np.ndarray, n: np.ndarray, segments: int) -> Iterator[pa.RecordBatch]:
+    """One row for each segment of each part: its different keys, packed, and their counts."""
+    for part in np.unique(parts):
+        some, counts = _summed(keys[parts == part], n[parts == part])
+        cuts = np.searchsorted(_scaled(some >> np.uint64(16), segments), np.arange(segments + 1, dtype=np.uint64))
+        for segment in np.flatnonzero(np.diff(cuts)):
+            of = slice(cuts[segment], cuts[segment + 1])
+            row = [int(part) * segments + int(segment)], [_packed(np.diff(some[of], prepend=np.uint64(0)))], [_packed(counts[of])]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], names=["block", "keys", "counts"])
 
-        def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            if len(held[kind]) == 1:
-                return held[kind][0]
-            return _summed(*(np.concatenate(x) for x in zip(*held[kind])))
 
-        def rows(kind: int, values: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            kinds = pa.array(np.full(len(n), kind, dtype=np.int32))
-            return pa.RecordBatch.from_arrays([kinds, pa.array(values.view(np.int64)), pa.array(n)], names=["kind", "value", "n"])
+def fill_filter(texts: DataFrame, words: DataFrame, groups: int, segments: int) -> DataFrame:
+    """``(block, size, bits)``: the filter over the words and the pairs of the texts not held out.
+    A segment has as many bits as its contents need."""
 
+    def place_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for _, data, starts in text_slices(batch.column(0)):
-                plain, bounds, words, _ = _plain_bytes(data, starts)
-                totals += len(words), len(starts) - 1
-                for kind, values in ((0, words), (1, _grams(plain, bounds))):
-                    held[kind].append(np.unique(values, return_counts=True))
-                    if sum(len(v) for v, _ in held[kind]) > HELD_VALUES:
-                        held[kind] = [merged(kind)]
-                        if len(held[kind][0][0]) > HELD_VALUES // 2:
-                            yield rows(kind, *held[kind].pop())
-        for kind in held:
-            if held[kind]:
-                yield rows(kind, *merged(kind))
-        yield rows(2, np.arange(2, dtype=np.uint64), totals)
-
-    training = texts.where("NOT held_out").select("text")
-    counted = training.mapInArrow(run, "kind int, value long, n long")
-    return counted.groupBy("kind", "value").agg(F.sum("n").alias("n"))
-
-
-def _keys(form: np.ndarray | int, value: np.ndarray) -> np.ndarray:
-    return mix64(value + (np.asarray(form).astype(np.uint64) << np.uint64(8 * ORDER)))
-
-
-def _bits(keys: np.ndarray, level: int, probe: int) -> tuple[np.ndarray, np.ndarray]:
-    """Byte inside a segment, and bit in that byte, of one probe for one level."""
-    slot = mix64(keys + np.uint64(level * PROBES + probe)) & np.uint64(8 * SEGMENT_BYTES - 1)
-    return (slot >> np.uint64(3)).astype(np.int64), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8)
-
-
-def gram_forms(grams: DataFrame) -> DataFrame:
-    """``(form, value, n)``: counts of n-grams of all orders and of their contexts, from those
-    of the longest n-grams. Order ``k`` has form ``2 k``, its context ``2 k + 1``."""
-    forms = []
-    for order in range(1, ORDER + 1):
-        gram = F.col("value").bitwiseAND(F.lit((1 << 8 * order) - 1))
-        forms += [
-            F.struct(F.lit(2 * order).alias("form"), gram.alias("value")),
-            F.struct(F.lit(2 * order + 1).alias("form"), F.shiftright(gram, 8).alias("value")),
-        ]
-    return grams.select(F.explode(F.array(*forms)).alias("f"), "n").groupBy("f.form", "f.value").agg(F.sum("n").alias("n"))
-
-
-def fill_filter(grams: DataFrame) -> np.ndarray:
-    """The filter over all forms of the given ``(value, n)``, one row of bytes per segment."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, data, texts in text_slices(batch.column(0)):
+                tokens, _ = _tokens(data, texts)
+                before = _before(tokens)
+                held.append((groups * (1 + _groups(before, groups)) + _groups(tokens, groups), _pair_keys(before, tokens)))
+                if sum(len(k) for _, k in held) > SEGMENT_TOKENS:
+                    yield from pair_blocks(held)
+                    held = []
+        if held:
+            yield from pair_blocks(held)
+
+    def pair_blocks(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        parts, keys = (np.concatenate(x) for x in zip(*held))
+        return _blocks(parts, keys, np.ones(len(keys), dtype=np.int64), segments)
+
+    def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = _keys(batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64))
-            levels = np.floor(np.log2(batch.column(2).to_numpy())).astype(np.int32) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(levels)], names=["key", "level"])
-
-    def fill(part: pa.Table) -> pa.Table:
-        keys, levels = part["key"].to_numpy().view(np.uint64), part["level"].to_numpy()
-        bits = np.zeros(SEGMENT_BYTES, dtype=np.uint8)
+            tokens = batch.column(0).to_numpy().view(np.uint64)
+            yield from _blocks(_groups(tokens, groups), _word_keys(tokens), batch.column(1).to_numpy(), segments)
+
+    def fill(block: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in block["keys"].to_pylist()]
+        keys, n = _summed(np.concatenate(keys), np.concatenate([_unpacked(x, np.int64) for x in block["counts"].to_pylist()]))
+        levels = count_levels(n)
+        size = int(BITS_PER_ENTRY * levels.sum()) // 8 * 8 + 8
+        bits = np.zeros(size, dtype=bool)
         for level in range(1, int(levels.max()) + 1):
+            some = keys[levels >= level]
             for probe in range(PROBES):
-                np.bitwise_or.at(bits, *_bits(keys[levels >= level], level, probe))
-        return pa.table({"segment": part["segment"][:1], "bits": [bits.tobytes()]})
-
-    placed = staged(gram_forms(grams).mapInArrow(place, "key long, level int"), "filter-keys")
-    entries = PROBES * (placed.agg(F.sum("level")).first()[0] or 0)
-    segments = int(entries / -np.log1p(-FILLED) / (8 * SEGMENT_BYTES)) + 1
-    segment = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(segments).cast("long"), 32)
-    placed = placed.select(segment.cast("int").alias("segment"), "key", "level")
-    filled = placed.groupBy("segment").applyInArrow(fill, "segment int, bits binary").toArrow()
-    out = np.zeros((segments, SEGMENT_BYTES), dtype=np.uint8)
-    for segment, bits in zip(filled["segment"].to_pylist(), filled["bits"].to_pylist()):
-        out[segment] = np.frombuffer(bits, dtype=np.uint8)
-    return out
-
-
-def probe_counts(bits: np.ndarray, form: int, values: np.ndarray) -> np.ndarray:
+                bits[_slots(some, level, probe, size)] = True
+        return pa.table({"block": block["block"][:1], "size": [size], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    pairs = texts.where("NOT held_out").select("text").mapInArrow(place_pairs, _BLOCKS)
+    placed = pairs.unionByName(words.select("value", "n").mapInArrow(place_words, _BLOCKS))
+    return placed.groupBy("block").applyInArrow(fill, "block long, size long, bits binary")
+
+
+def count_levels(n: np.ndarray) -> np.ndarray:
+    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
+    return np.frexp(n)[1]
+
+
+def _slots(keys: np.ndarray, level: int, probe: int, sizes: np.ndarray | int) -> np.ndarray:
+    """The bit of a segment that one probe for one level looks at."""
+    return _scaled(mix64(keys + (np.uint64(level * PROBES + probe) << np.uint64(48))), sizes).astype(np.int64)
+
+
+# Bits of a part of the filter, and where each segment starts in them and how many it has.
+Part = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def read_part(filled: DataFrame, part: int, segments: int) -> Part:
+    """One part of the filter, for sending it to the tasks."""
+    rows = filled.where(F.col("block").between(part * segments, (part + 1) * segments - 1))
+    sizes = np.zeros(segments, dtype=np.int64)
+    for block, size in rows.select("block", "size").collect():
+        sizes[block - part * segments] = size
+    starts = np.cumsum(sizes) - sizes
+    # An empty segment looks at a byte of its own, which stays 0.
+    bits = np.zeros(int(sizes.sum()) // 8 + 1, dtype=np.uint8)
+    starts[sizes == 0] = 8 * (len(bits) - 1)
+    for block, some in rows.select("block", "bits").toLocalIterator():
+        at = starts[block - part * segments] // 8
+        bits[at : at + len(some)] = np.frombuffer(some, dtype=np.uint8)
+    return bits, starts, sizes
+
+
+def probe_counts(part: Part, keys: np.ndarray) -> np.ndarray:
     """Counts as the filter has them, by probing for one level after another; 0 if unknown."""
-    keys = _keys(form, values)
-    segments = (((keys >> np.uint64(32)) * np.uint64(len(bits))) >> np.uint64(32)).astype(np.int64)
-    level = np.zeros(len(keys), dtype=np.int64)
-    alive = np.arange(len(keys))
+    bits, starts, sizes = part
+    different, which = np.unique(keys, return_inverse=True)
+    segments = _scaled(different >> np.uint64(16), len(sizes)).astype(np.int64)
+    starts, sizes = starts[segments], sizes[segments]
+    level = np.zeros(len(different), dtype=np.int64)
+    alive = np.arange(len(different))
     for step in range(1, MAX_LEVEL):
         for probe in range(PROBES):
-            at, bit = _bits(keys[alive], step, probe)
-            alive = alive[(bits[segments[alive], at] & bit) != 0]
+            at = starts[alive] + _slots(different[alive], step, probe, sizes[alive])
+            alive = alive[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
         if not len(alive):
             break
         level[alive] = step
     # Level j stands for 2 ** (j - 1) up to the next power of two; their middle is taken.
-    return np.where(level > 1, 1.5 * 2.0 ** (level - 1) - 0.5, level)
-
-
-class GramScores:
-    """log10 probabilities of n-grams' last bytes. Those found stay in a table, each in the one
-    slot its hash names, until another n-gram takes the slot."""
-
-    def __init__(self, bits: np.ndarray) -> None:
-        self._bits = bits
-        # No n-gram has all 64 bits set.
-        self._grams = np.full(1 << SLOT_BITS, ~np.uint64(0))
-        self._scores = np.empty(1 << SLOT_BITS)
-
-    def _score(self, grams: np.ndarray) -> np.ndarray:
-        chance = np.full(len(grams), 1 / SYMBOLS)
-        for order in range(1, ORDER + 1):
-            gram = grams & np.uint64((1 << 8 * order) - 1)
-            contexts, which = np.unique(gram >> np.uint64(8), return_inverse=True)
-            seen = probe_counts(self._bits, 2 * order + 1, contexts)[which]
-            known = np.flatnonzero(seen)
-            both = np.zeros(len(grams))
-            different, which = np.unique(gram[known], return_inverse=True)
-            both[known] = probe_counts(self._bits, 2 * order, different)[which]
-            chance = (np.minimum(both, seen) + PRIOR * chance) / (seen + PRIOR)
-        return np.log10(chance)
-
-    def __call__(self, grams: np.ndarray) -> np.ndarray:
-        slots = (mix64(grams) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        scores = self._scores[slots]
-        new = np.flatnonzero(self._grams[slots] != grams)
-        if len(new):
-            different, which = np.unique(grams[new], return_inverse=True)
-            scores[new] = self._score(different)[which]
-            self._grams[slots[new]], self._scores[slots[new]] = grams[new], scores[new]
-        return scores
-
-
-@lru_cache(maxsize=1)
-def _gram_scores(bits: Broadcast) -> GramScores:
-    """One table of scores for all tasks that a process runs."""
-    return GramScores(bits.value)
-
-
-def _mixed_scores(letters: np.ndarray, plain: np.ndarray, before: np.ndarray, both: np.ndarray) -> np.ndarray:
-    """log10 probability of each word and end, from the scores of its letters and the counts of
-    what stands before it and of both."""
-    # Each word ends with a blank and each text with an end, which occur nowhere else.
-    ends = np.flatnonzero((plain == _BLANK) | (plain == _END)) + 1
-    alone = span_sums(letters, np.append(0, ends))
-    share = PAIR_SHARE * both / np.maximum(before, 1)
-    rest = np.log10(np.where(before > 0, 1 - PAIR_SHARE, 1.0)) + alone
-    # A long word's chance by its letters can be too small for a float.
-    return np.logaddexp2(np.log2(share, out=np.full(len(share), -np.inf), where=share > 0), rest / np.log10(2)) * np.log10(2)
+    return np.where(level > 1, 1.5 * 2.0 ** (level - 1) - 0.5, level)[which]
+
+
+def token_scores(seen: np.ndarray, before: np.ndarray, both: np.ndarray, total: int) -> np.ndarray:
+    """log10 probability of tokens seen ``seen`` times, after ones seen ``before`` times, where
+    ``both`` is how often they follow each other."""
+    alone = (seen + 1) / total
+    return np.log10(np.where(before > 0, PAIR_SHARE * np.minimum(both, before) / np.maximum(before, 1) + (1 - PAIR_SHARE) * alone, alone))
+
+
+def filter_groups(pairs: int, words: int, most_bytes: int) -> int:
+    """Into how many groups words must be dealt for each cell to take ``most_bytes`` at most, given
+    upper bounds for the entries of pairs and of words."""
+    groups = 1
+    while groups < words + pairs and BITS_PER_ENTRY / 8 * (pairs / groups**2 + 2 * words / groups) > most_bytes:
+        groups += 1
+    return groups
+
+
+def model_scores(texts: DataFrame, words: DataFrame, most_bytes: int = FILTER_BYTES) -> DataFrame:
+    """``(row, score)``: log10 probability of each text, learnt from those not held out."""
+    entries = F.sum(F.floor(F.log2("n") + 1e-9) + 1)
+    tokens, different, levels = (x or 0 for x in words.agg(F.sum("n"), F.count("*"), entries).first())
+    # A pair seen n times has n entries at most, so all pairs have no more than there are tokens.
+    groups = filter_groups(tokens, levels, most_bytes)
+    segments = tokens // (SEGMENT_TOKENS * groups**2) + 1
+    filled = staged(fill_filter(texts, words, groups, segments), "filter")
+
+    def cell(a: int, b: int) -> DataFrame:
+        of_pairs = groups * (1 + a) + b
+        sent = texts.sparkSession.sparkContext.broadcast({p: read_part(filled, p, segments) for p in {a, b, of_pairs}})
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = sent.value
+            for batch in batches:
+                for at, data, bounds in text_slices(batch.column(1)):
+                    tokens, ends = _tokens(data, bounds)
+                    before = _before(tokens)
+                    mine = np.flatnonzero((_groups(before, groups) == a) & (_groups(tokens, groups) == b))
+                    scores = np.zeros(len(tokens))
+                    scores[mine] = token_scores(
+                        probe_counts(parts[b], _word_keys(tokens[mine])),
+                        probe_counts(parts[a], _word_keys(before[mine])),
+                        probe_counts(parts[of_pairs], _pair_keys(before[mine], tokens[mine])),
+                        total,
+                    )
+                    rows = batch.column(0).slice(at, len(bounds) - 1)
+                    yield pa.RecordBatch.from_arrays([rows, pa.array(span_sums(scores, ends))], names=["row", "score"])
+
+        scored = texts.select("row", "text").mapInArrow(run, "row long, score double")
+        # With several cells, each is scored before the next one is sent.
+        return scored if groups == 1 else staged(scored, "cell-scores")
+
+    total = tokens + different + 1
+    cells = reduce(DataFrame.unionByName, [cell(a, b) for a in range(groups) for b in range(groups)])
+    return cells.groupBy("row").agg(F.sum("score").alias("score"))
 
 
 def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
@@ -381,76 +301,59 @@ def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
         least = n
     if not least:
         return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), 1 << 62
-    table = words.where(F.col("n") >= least).select("value", "n").orderBy("value").toArrow()
+    table = words.where(F.col("n") >= least).select("value", "n").toArrow()
     hashes = table["value"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], table["n"].to_numpy()[order], least
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of each row.
-
-    Trains on the documents that are not held out, and scores all. A null text counts as
-    empty and has only its end; repeated rows are scored one by one; a null id is trained on.
-    With nothing to train on, every token is unknown. Scores are log10 probabilities.
-    """
-    texts = staged(text_parts(docs), "text-parts")
-    counts = staged(count_training(texts), "training-counts")
-    totals = {r["value"]: r["n"] for r in counts.where("kind = 2").collect()}
-    n_words, n_texts = totals.get(0, 0), totals.get(1, 0)
-    words = counts.where("kind = 0").select("value", "n")
-    tokens, different = n_words + n_texts, words.count() + (n_texts > 0)
+def base_scores(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``row, doc_id, held_out, n_tokens, n_known, train_tokens, base_score`` from exact counts."""
+    tokens, different = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     hashes, seen, least = _common_words(words)
-    send = docs.sparkSession.sparkContext.broadcast
-    table, bits = send((hashes, seen)), send(fill_filter(counts.where("kind = 1").select("value", "n")))
+    table = texts.sparkSession.sparkContext.broadcast((hashes, seen))
 
-    def run(part: pa.Table, pairs: pa.Table) -> pa.Table:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = table.value
-        score = _gram_scores(bits)
-        own, n = _trained_keys(part["held_out"].combine_chunks(), part["text"].combine_chunks())
-        keys, counts = _summed(
-            np.concatenate([own, *_read_keys(pairs["keys"])]),
-            np.concatenate([n, *(_unpacked(x, np.int64) for x in pairs["counts"].to_pylist())]),
-        )
-
-        def count(some: np.ndarray) -> np.ndarray:
-            return counts[np.searchsorted(keys, some)]
-
-        out = []
-        for at, data, texts in text_slices(part["text"].combine_chunks()):
-            plain, bounds, words, of = _plain_bytes(data, texts)
-            place = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
-            common = hashes[place] == words if len(hashes) else np.zeros(len(words), dtype=bool)
-            logs = np.zeros(len(words))
-            logs[common] = np.log10(seen[place[common]] + 1)
-            rare = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(span_sums(~common, of))).astype(np.int32)), pa.array(words[~common].view(np.int64))
-            )
-            before, both, ends = _pair_keys(words, of)
-            scores = _mixed_scores(score(_grams(plain, bounds)), plain, count(before), count(both))
-            some = part.slice(at, len(texts) - 1)
-            out.append(pa.table({
-                "doc_id": some["doc_id"], "held_out": some["held_out"], "n_tokens": np.diff(of) + 1,
-                "common": span_sums(common, of) + (n_texts > 0), "logs": span_sums(logs, of) + np.log10(n_texts + 1),
-                "rare": rare, "score": span_sums(scores, ends),
-            }))
-        return pa.concat_tables(out)
-
-    pairs = pair_counts(texts, tokens)
-    scored = texts.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, common long, logs double, rare array<long>, score double"
-    )
-    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+        for batch in batches:
+            for at, data, bounds in text_slices(batch.column(3)):
+                words, of = _tokens(data, bounds)
+                place = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
+                common = hashes[place] == words if len(hashes) else np.zeros(len(words), dtype=bool)
+                logs = np.zeros(len(words))
+                logs[common] = np.log10(seen[place[common]] + 1)
+                ends = pa.array(np.append(0, np.cumsum(span_sums(~common, of))).astype(np.int32))
+                rare = pa.ListArray.from_arrays(ends, pa.array(words[~common].view(np.int64)))
+                some = batch.slice(at, len(bounds) - 1).columns[:3]
+                found = [pa.array(x) for x in (np.diff(of), span_sums(common, of), span_sums(logs, of))]
+                yield pa.RecordBatch.from_arrays([*some, *found, rare], names=["row", "doc_id", "held_out", "n_tokens", "common", "logs", "rare"])
+
+    kinds = "row long, doc_id long, held_out boolean, n_tokens long, common long, logs double, rare array<long>"
+    scored = staged(texts.select("row", "doc_id", "held_out", "text").mapInArrow(run, kinds), "scored")
     rare = scored.select("row", F.explode("rare").alias("value")).join(words.where(F.col("n") < least), "value")
     rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
     none = F.lit(0)
     base = F.col("logs") + F.coalesce("more", none) - F.col("n_tokens") * F.log10(F.lit(float(tokens + different + 1)))
     return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("known", none)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        "row", "doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("known", none)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
     )
 
 
+def score_documents(docs: DataFrame, most_bytes: int = FILTER_BYTES) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of each row.
+
+    Trains on the documents that are not held out, and scores all. A null text counts as
+    empty and has only its end; repeated rows are scored one by one; a null id is trained on.
+    With nothing to train on, every token is unknown. Scores are log10 probabilities.
+    ``most_bytes`` bounds what is sent to every task at once.
+    """
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
+    texts = staged(texts, "texts")
+    words = staged(count_words(texts), "word-counts")
+    return base_scores(texts, words).join(model_scores(texts, words, most_bytes), "row").drop("row")
+
+
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Language-model scores of all documents of a dataset folder."""
     return score_documents(read_table(spark, root, "documents"))

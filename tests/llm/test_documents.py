@@ -192,10 +192,56 @@ def test_scores_know_which_words_follow_each_other(spark):
     assert min(right, also_right) > max(wrong, also_wrong) + 0.3
 
 
-@pytest.mark.parametrize("n", [30_000, 300_000])
-def test_filter_grows_with_what_it_holds(spark, n):
-    grams = spark.range(n).selectExpr("xxhash64(id) & 281474976710655 AS value", "1L AS n")
-    assert 0.12 < np.unpackbits(bloom_scoring.fill_filter(grams)).mean() < 0.21
+def _training_texts(docs):
+    """Tokens of each text that is trained on, with None at its end."""
+    rows = [(r["doc_id"], [*_words(r["text"]), None]) for r in docs.collect()]
+    return [w for i, w in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+
+
+@pytest.mark.parametrize("most_bytes", [1 << 28, 2000])
+def test_model_scores_equal_those_of_plain_rounded_counts(docs, most_bytes):
+    # In one piece, and cut into cells, the filter must know all that was trained on.
+    words, pairs = Counter(), Counter()
+    for text in _training_texts(docs):
+        words.update(text)
+        pairs.update(zip([None, *text], text))
+    total = sum(words.values()) + len(words) + 1
+
+    def rounded(n):
+        return n if n < 2 else 1.5 * 2 ** (n.bit_length() - 1) - 0.5
+
+    def score(text):
+        out = 0
+        for a, b in zip([None, *text], text):
+            alone, before = (rounded(words[b]) + 1) / total, rounded(words[a])
+            out += math.log10(0.5 * min(rounded(pairs[a, b]), before) / before + 0.5 * alone if before else alone)
+        return out
+
+    rows = [(r["doc_id"], r["held_out"], r["score"]) for r in bloom_scoring.score_documents(docs, most_bytes).collect()]
+    trained, expected = sorted(s for _, held, s in rows if not held), sorted(map(score, _training_texts(docs)))
+    # A false hit takes a count for the next higher level, in all texts that have the word.
+    assert trained == pytest.approx(expected, rel=0.03)
+    assert sum(trained) == pytest.approx(sum(expected), rel=0.005)
+
+
+def test_filter_grows_with_the_corpus_and_rarely_errs(spark):
+    sizes = []
+    for n in (2_000, 20_000):
+        # Made-up texts of two words each; every pair occurs once.
+        texts = spark.range(n).selectExpr("false AS held_out", "concat('a', id, ' b', id) AS text")
+        words = bloom_scoring.count_words(texts)
+        bits, *_ = part = bloom_scoring.read_part(bloom_scoring.fill_filter(texts, words, 1, 3), 1, 3)
+        sizes.append(len(bits))
+        assert 0.25 < np.unpackbits(bits).mean() < 0.32
+        unknown = np.random.default_rng(1).integers(0, 1 << 48, 20_000, dtype=np.uint64)
+        assert (bloom_scoring.probe_counts(part, unknown) > 0).mean() < 0.02
+    assert sizes[1] > 9 * sizes[0]
+
+
+def test_cells_of_the_filter_keep_within_their_bound():
+    assert bloom_scoring.filter_groups(1000, 100, 1 << 20) == 1
+    groups = bloom_scoring.filter_groups(10**10, 10**8, 1 << 28)
+    assert bloom_scoring.BITS_PER_ENTRY / 8 * (10**10 / groups**2 + 2 * 10**8 / groups) <= 1 << 28
 
 
 @pytest.mark.parametrize("chunk, group", [(70, 256), (70, 3), (40_000, 256)])
