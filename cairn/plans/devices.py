@@ -216,3 +216,48 @@ SELECT device_id, readings, CASE WHEN abs(slope) <= 1e-6 THEN 0 ELSE slope END A
        CASE WHEN slope < -1e-6 THEN first + (20 - start) / slope * 86400000 END AS level_at
 FROM lines
 """
+
+
+_DAY = 86_400_000
+
+
+def _merged_periods(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Periods of the same ``lcd`` that follow one another under ``keys``, as one."""
+    order = Window.partitionBy(*keys).orderBy("valid_from")
+    begins = F.coalesce(F.lag("lcd").over(order) != F.col("lcd"), F.lit(True))
+    runs = periods.withColumn("_begins", begins.cast("long")).withColumn("_run", F.sum("_begins").over(order))
+    return runs.groupBy(*keys, "_run").agg(
+        F.min("lcd").alias("lcd"), F.min("valid_from").alias("valid_from"), F.sum("readings").alias("readings")
+    ).drop("_run")
+
+
+def status_history_of(df: DataFrame) -> DataFrame:
+    """Periods in which a device's display status stayed the same:
+    ``(device_id, lcd, valid_from, valid_until, readings)``.
+
+    A period lasts until the next one begins; a device's last has a NULL ``valid_until``. Redelivered
+    readings count once, those without a status not at all. Periods are found per device and day
+    first, then joined over days, so that no task needs to order all readings of a busy device.
+    """
+    known = df.where("lcd IS NOT NULL").select("device_id", F.floor(F.col("timestamp") / _DAY).alias("day"), "timestamp", "lcd")
+    once = known.repartition("device_id", "day").groupBy("device_id", "day", F.col("timestamp").alias("valid_from"))
+    once = once.agg(F.min("lcd").alias("lcd"), F.lit(1).cast("long").alias("readings"))
+    periods = _merged_periods(_merged_periods(once, ["device_id", "day"]), ["device_id"])
+    until = F.lead("valid_from").over(Window.partitionBy("device_id").orderBy("valid_from"))
+    return periods.select("device_id", "lcd", "valid_from", until.alias("valid_until"), "readings")
+
+
+def status_history(spark: SparkSession, root: str) -> DataFrame:
+    return status_history_of(readings(spark, root))
+
+
+STATUS_HISTORY_SQL = """
+WITH once AS (SELECT DISTINCT device_id, timestamp, lcd FROM device_readings WHERE lcd IS NOT NULL),
+marked AS (
+  SELECT *, lag(lcd) OVER (PARTITION BY device_id ORDER BY timestamp) IS DISTINCT FROM lcd AS begins FROM once
+),
+runs AS (SELECT *, sum(begins::INT) OVER (PARTITION BY device_id ORDER BY timestamp) AS run FROM marked),
+periods AS (SELECT device_id, lcd, min(timestamp) AS valid_from, count(*) AS readings FROM runs GROUP BY device_id, lcd, run)
+SELECT device_id, lcd, valid_from, lead(valid_from) OVER (PARTITION BY device_id ORDER BY valid_from) AS valid_until, readings
+FROM periods
+"""

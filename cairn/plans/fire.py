@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import US_DATE, US_DATETIME_12H, DateSpec, with_parsed_dates
-from cairn.operators.aggregates import approx_distinct_by, approx_quantiles_by
+from cairn.operators.aggregates import approx_distinct_by, approx_quantiles_by, column_profile
 from cairn.operators.features import category_ranks, correlation_matrix
 from cairn.operators.relational import conform_to_record, label_from_lookup, top_k
 from cairn.sinks.files import write_folder
@@ -54,7 +54,7 @@ def dated_in_year(df: DataFrame, year: int) -> DataFrame:
 
 
 # SQL: the call date of a row, NULL when the text is not exactly MM/dd/yyyy or not a real date.
-_DATED_SQL = (
+DATED_SQL = (
     "CASE WHEN regexp_full_match(CallDate, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
     "THEN try_strptime(CallDate, '%m/%d/%Y') END"
 )
@@ -150,7 +150,7 @@ SELECT DISTINCT *, CAST(year(IncidentDate) AS INTEGER) AS IncidentYear FROM ({TI
 """
 
 # The records that cannot be dated.
-UNDATED_CALLS_SQL = f"SELECT DISTINCT * FROM fire_calls WHERE ({_DATED_SQL}) IS NULL"
+UNDATED_CALLS_SQL = f"SELECT DISTINCT * FROM fire_calls WHERE ({DATED_SQL}) IS NULL"
 
 
 def non_medical_calls_of(df: DataFrame, excluded: str = "Medical Incident") -> DataFrame:
@@ -261,7 +261,7 @@ def years_covered(spark: SparkSession, root: str) -> DataFrame:
 
 
 YEARS_COVERED_SQL = f"""
-SELECT DISTINCT CAST(year({_DATED_SQL}) AS INTEGER) AS year FROM fire_calls
+SELECT DISTINCT CAST(year({DATED_SQL}) AS INTEGER) AS year FROM fire_calls
 """
 
 
@@ -298,7 +298,7 @@ def call_types_in_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 CALL_TYPES_IN_YEAR_SQL = f"""
-SELECT DISTINCT CallType FROM fire_calls WHERE year({_DATED_SQL}) = 2018
+SELECT DISTINCT CallType FROM fire_calls WHERE year({DATED_SQL}) = 2018
 """
 
 
@@ -314,8 +314,8 @@ def busiest_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 BUSIEST_MONTHS_SQL = f"""
-SELECT CAST(month({_DATED_SQL}) AS INTEGER) AS Month, count(*) AS TotalCalls
-FROM fire_calls WHERE year({_DATED_SQL}) = 2018 GROUP BY 1
+SELECT CAST(month({DATED_SQL}) AS INTEGER) AS Month, count(*) AS TotalCalls
+FROM fire_calls WHERE year({DATED_SQL}) = 2018 GROUP BY 1
 """
 
 
@@ -355,7 +355,7 @@ def worst_neighborhoods_in_year(spark: SparkSession, root: str) -> DataFrame:
 
 WORST_NEIGHBORHOODS_IN_YEAR_SQL = f"""
 SELECT Neighborhood, max(Delay) AS MaxDelay FROM fire_calls
-WHERE year({_DATED_SQL}) = 2018 GROUP BY Neighborhood
+WHERE year({DATED_SQL}) = 2018 GROUP BY Neighborhood
 """
 
 
@@ -391,7 +391,7 @@ def response_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 # The delays of each battalion and year, from which the percentiles are taken.
 RESPONSE_DELAYS_BY_BATTALION_YEAR_SQL = f"""
-SELECT Battalion, CAST(year({_DATED_SQL}) AS INTEGER) AS year, Delay FROM fire_calls WHERE Delay IS NOT NULL
+SELECT Battalion, CAST(year({DATED_SQL}) AS INTEGER) AS year, Delay FROM fire_calls WHERE Delay IS NOT NULL
 """
 
 
@@ -538,10 +538,27 @@ def response_compliance(spark: SparkSession, root: str) -> DataFrame:
 
 RESPONSE_COMPLIANCE_SQL = f"""
 WITH first AS (
-  SELECT Neighborhood, CAST(year({_DATED_SQL}) AS INTEGER) AS year, CallNumber, min(Delay) AS response
-  FROM fire_calls WHERE {_DATED_SQL} IS NOT NULL GROUP BY ALL
+  SELECT Neighborhood, CAST(year({DATED_SQL}) AS INTEGER) AS year, CallNumber, min(Delay) AS response
+  FROM fire_calls WHERE {DATED_SQL} IS NOT NULL GROUP BY ALL
 )
 SELECT Neighborhood, year, count(*) AS calls, count(*) FILTER (WHERE response <= 5) AS in_time,
        count(*) FILTER (WHERE response <= 5) / count(*) AS share
 FROM first WHERE response IS NOT NULL GROUP BY Neighborhood, year
 """
+
+
+# -- profile of the raw table -----------------------------------------------------------------
+
+
+def calls_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, empty texts, distinct values and the most frequent value's count for each column."""
+    return column_profile(calls(spark, root))
+
+
+CALLS_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, coalesce(max(n) FILTER (WHERE v IS NULL), 0) AS nulls,
+       coalesce(sum(n) FILTER (WHERE CAST(v AS VARCHAR) = ''), 0) AS empties, count(v) AS distinct_values,
+       coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0) AS top_count
+FROM (SELECT {name} AS v, count(*) AS n FROM fire_calls GROUP BY ALL)"""
+    for name in FIRE_CALLS_SCHEMA.names
+)
