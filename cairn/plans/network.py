@@ -1,4 +1,5 @@
-"""The route network of the departures: how much weight each airport has in it.
+"""The route network of the departures: how much weight each airport has in it, and how to get from
+one to another.
 
 An airport is a text that occurs as origin or destination, compared exactly. The network has one
 edge for each pair of airports with flights between them, however many departures there are, so
@@ -67,3 +68,42 @@ def airport_rank_of(df: DataFrame, damping: float = 0.85, tolerance: float = 0.0
 
 def airport_rank(spark: SparkSession, root: str) -> DataFrame:
     return airport_rank_of(departures(spark, root))
+
+
+def shortest_connections_of(df: DataFrame) -> DataFrame:
+    """``(origin, destination, distance, legs)``: the length of the shortest chain of flights between
+    every two airports that have one, and the fewest legs of a chain of that length.
+
+    A leg is as long as the smallest distance given for its pair of airports; rows with a missing or
+    negative distance are no legs. Chains grow by a leg at a time, and only those that became
+    shorter are followed further, so there are as many steps as the longest result has legs.
+    """
+    legs = df.where("distance >= 0 AND origin <> destination").groupBy("origin", "destination")
+    legs = staged(legs.agg(F.min("distance").cast("long").alias("distance")), "airport-legs")
+
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+
+    def onward(paths: DataFrame, legs: DataFrame, *kept: str) -> DataFrame:
+        """Chains with one more leg at their end."""
+        leg = legs.select(F.col("origin").alias("_via"), F.col("destination").alias("_to"), F.col("distance").alias("_more"))
+        # Few rows, each with much to do: they are dealt to all tasks, not merged into a few.
+        longer = paths.repartition(tasks, "origin", "destination").join(leg, (F.col("destination") == F.col("_via")) & (F.col("origin") != F.col("_to")))
+        return longer.select("origin", F.col("_to").alias("destination"), (F.col("distance") + F.col("_more")).alias("distance"), *kept)
+
+    # A leg longer than two others in its place is in no shortest chain; in a dense network few are left.
+    two = onward(legs, legs).groupBy("origin", "destination").agg(F.min("distance").alias("_two"))
+    useful = legs.join(two, ["origin", "destination"], "left").where("_two IS NULL OR distance <= _two").drop("_two")
+    useful = staged(useful, "airport-legs")
+
+    best, step = F.min(F.struct("distance", "legs", "step")).alias("best"), 1
+    paths = useful.withColumns({"legs": F.lit(1).cast("long"), "step": F.lit(1)})
+    while not (changed := paths.where(F.col("step") == step)).isEmpty():
+        step += 1
+        longer = onward(changed, useful, "legs").withColumns({"legs": F.col("legs") + 1, "step": F.lit(step)})
+        found = paths.unionByName(longer).groupBy("origin", "destination").agg(best)
+        paths = staged(found.select("origin", "destination", "best.*"), "airport-paths")
+    return paths.drop("step")
+
+
+def shortest_connections(spark: SparkSession, root: str) -> DataFrame:
+    return shortest_connections_of(departures(spark, root))

@@ -47,6 +47,37 @@ def test_no_departures_have_no_ranks(spark):
     assert network.airport_rank_of(spark.createDataFrame([], DEPARTURES_SCHEMA)).count() == 0
 
 
+def _plain_connections(legs):
+    """Shortest chains by trying every airport as a stop; a leg adds a little to prefer fewer."""
+    names = sorted({x for a, b, _ in legs for x in (a, b)})
+    at = {x: i for i, x in enumerate(names)}
+    length = np.full((len(names), len(names)), np.inf)
+    for a, b, distance in legs:
+        length[at[a], at[b]] = min(length[at[a], at[b]], distance * 1000 + 1)
+    np.fill_diagonal(length, 0)
+    for k in range(len(names)):
+        length = np.minimum(length, length[:, k : k + 1] + length[k])
+    pairs = np.argwhere(np.isfinite(length) & ~np.eye(len(names), dtype=bool))
+    return {(names[a], names[b], *map(int, divmod(length[a, b], 1000))) for a, b in pairs}
+
+
+def test_connections_equal_a_plain_search(spark, sf001):
+    legs = sql_rows(sf001, "SELECT origin, destination, min(distance) FROM departure_delays WHERE distance >= 0 GROUP BY ALL")
+    found = network.shortest_connections(spark, sf001).collect()
+    assert len(found) == len(set(found)) and set(map(tuple, found)) == _plain_connections(legs)
+
+
+def test_connections_of_odd_networks(spark):
+    # Made-up legs: a long chain beside a longer direct flight, legs of length 0, two chains of one
+    # length, a flight to where it started, and distances that are missing or negative.
+    legs = [*((f"c{i}", f"c{i + 1}", 1) for i in range(9)), ("c0", "c9", 10), ("c0", "c2", 2), ("z", "Z", 0), ("Z", "z", 0), ("Z", "c0", 0), ("c1", "c1", 0)]
+    rows = [(None, None, n, a, b) for a, b, n in [*legs, ("c0", "c9", 50), ("c5", "c0", None), ("c5", "c1", -1)]]
+    found = network.shortest_connections_of(spark.createDataFrame(rows, DEPARTURES_SCHEMA)).collect()
+    assert len(found) == len(set(found)) and set(map(tuple, found)) == _plain_connections(legs)
+    assert ("c0", "c9", 9, 8) in found
+    assert network.shortest_connections_of(spark.createDataFrame([], DEPARTURES_SCHEMA)).count() == 0
+
+
 def test_late_probabilities_beat_the_limits(spark, sf001, scratch):
     lateness.late_probabilities(spark, sf001).write.parquet(f"{scratch}/scored")
     scored = spark.read.parquet(f"{scratch}/scored")
