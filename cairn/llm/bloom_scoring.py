@@ -37,8 +37,11 @@ BITS_PER_ENTRY = PROBES / -np.log1p(-FILLED)
 MAX_LEVEL = 60
 # Most bytes of the filter that are sent to the tasks at once.
 FILTER_BYTES = 256 << 20
-# Tokens whose pairs one task puts into the filter, or sums before it hands them on.
-SEGMENT_TOKENS = 2_000_000
+# Tokens whose pairs one task puts into the filter, or sums before it hands them on. Their arrays
+# take about 100 bytes a token.
+SEGMENT_TOKENS = 750_000
+# Bytes of text handled at a time; the filter and the table of common words lie beside them.
+SLICE_BYTES = 512 << 10
 # Words whose exact counts are sent to every task: all that are frequent enough for the table
 # to hold at most this many. The other words are looked up by a join.
 COMMON_WORDS = 500_000
@@ -100,8 +103,8 @@ def _packed(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _unpacked(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for _, data, texts in text_slices(batch.column(0)):
+            for _, data, texts in text_slices(batch.column(0), SLICE_BYTES):
                 held.append(np.unique(_tokens(data, texts)[0], return_counts=True))
                 if sum(len(v) for v, _ in held) > SEGMENT_TOKENS:
                     yield rows(held)
@@ -143,6 +146,20 @@ def _blocks(parts: np.ndarray, keys: np.ndarray, n: np.ndarray, segments: int) -
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], names=["block", "keys", "counts"])
 
 
+def fill_segment(block: pa.Table) -> pa.Table:
+    """The bits of one segment, from the keys and counts that all tasks have for it."""
+    keys = np.concatenate([np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in block["keys"]])
+    keys, n = _summed(keys, np.concatenate([_unpacked(x, np.int64) for x in block["counts"]]))
+    levels = count_levels(n)
+    size = int(BITS_PER_ENTRY * levels.sum()) // 8 * 8 + 8
+    bits = np.zeros(size, dtype=bool)
+    for level in range(1, int(levels.max()) + 1):
+        some = keys[levels >= level]
+        for probe in range(PROBES):
+            bits[_slots(some, level, probe, size)] = True
+    return pa.table({"block": block["block"][:1], "size": [size], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
 def fill_filter(texts: DataFrame, words: DataFrame, groups: int, segments: int) -> DataFrame:
     """``(block, size, bits)``: the filter over the words and the pairs of the texts not held out.
     A segment has as many bits as its contents need."""
@@ -150,7 +167,7 @@ def fill_filter(texts: DataFrame, words: DataFrame, groups: int, segments: int)
     def place_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for _, data, texts in text_slices(batch.column(0)):
+            for _, data, texts in text_slices(batch.column(0), SLICE_BYTES):
                 tokens, _ = _tokens(data, texts)
                 before = _before(tokens)
                 held.append((groups * (1 + _groups(before, groups)) + _groups(tokens, groups), _pair_keys(before, tokens)))
@@ -169,21 +186,9 @@ def fill_filter(texts: DataFrame, words: DataFrame, groups: int, segments: int)
             tokens = batch.column(0).to_numpy().view(np.uint64)
             yield from _blocks(_groups(tokens, groups), _word_keys(tokens), batch.column(1).to_numpy(), segments)
 
-    def fill(block: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in block["keys"].to_pylist()]
-        keys, n = _summed(np.concatenate(keys), np.concatenate([_unpacked(x, np.int64) for x in block["counts"].to_pylist()]))
-        levels = count_levels(n)
-        size = int(BITS_PER_ENTRY * levels.sum()) // 8 * 8 + 8
-        bits = np.zeros(size, dtype=bool)
-        for level in range(1, int(levels.max()) + 1):
-            some = keys[levels >= level]
-            for probe in range(PROBES):
-                bits[_slots(some, level, probe, size)] = True
-        return pa.table({"block": block["block"][:1], "size": [size], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
     pairs = texts.where("NOT held_out").select("text").mapInArrow(place_pairs, _BLOCKS)
     placed = pairs.unionByName(words.select("value", "n").mapInArrow(place_words, _BLOCKS))
-    return placed.groupBy("block").applyInArrow(fill, "block long, size long, bits binary")
+    return placed.groupBy("block").applyInArrow(fill_segment, "block long, size long, bits binary")
 
 
 def count_levels(n: np.ndarray) -> np.ndarray:
@@ -267,7 +272,7 @@ def model_scores(texts: DataFrame, words: DataFrame, most_bytes: int = FILTER_BY
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = sent.value
             for batch in batches:
-                for at, data, bounds in text_slices(batch.column(1)):
+                for at, data, bounds in text_slices(batch.column(1), SLICE_BYTES):
                     tokens, ends = _tokens(data, bounds)
                     before = _before(tokens)
                     mine = np.flatnonzero((_groups(before, groups) == a) & (_groups(tokens, groups) == b))
@@ -316,7 +321,7 @@ def base_scores(texts: DataFrame, words: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = table.value
         for batch in batches:
-            for at, data, bounds in text_slices(batch.column(3)):
+            for at, data, bounds in text_slices(batch.column(3), SLICE_BYTES):
                 words, of = _tokens(data, bounds)
                 place = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
                 common = hashes[place] == words if len(hashes) else np.zeros(len(words), dtype=bool)

@@ -43,7 +43,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, from exponent 0 to n."""
     if _POWERS.get("up", np.empty(0)).size <= n:
         for key, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(max(n, SLICE_BYTES) + 1, base, dtype=np.uint64)
+            steps = np.full((1 << n.bit_length()) + 1, base, dtype=np.uint64)
             steps[0] = 1
             _POWERS[key] = np.cumprod(steps, dtype=np.uint64)
     return _POWERS["up"], _POWERS["down"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -238,6 +239,19 @@ def test_filter_grows_with_the_corpus_and_rarely_errs(spark):
     assert sizes[1] > 9 * sizes[0]
 
 
+def test_a_segment_of_the_filter_is_filled_in_little_memory():
+    # Made-up pairs, as many as one task fills in at once, handed on by 20 tasks.
+    keys = np.random.default_rng(3).integers(0, 1 << 48, bloom_scoring.SEGMENT_TOKENS, dtype=np.uint64)
+    none = lambda some: np.zeros(len(some), dtype=np.int64)
+    rows = [row for some in np.array_split(keys, 20) for row in bloom_scoring._blocks(none(some), some, none(some) + 1, 1)]
+    block = pa.Table.from_batches(rows)
+    tracemalloc.start()
+    filled = bloom_scoring.fill_segment(block)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert filled["size"][0].as_py() > 11 * len(keys) and most < 80e6
+
+
 def test_cells_of_the_filter_keep_within_their_bound():
     assert bloom_scoring.filter_groups(1000, 100, 1 << 20) == 1
     groups = bloom_scoring.filter_groups(10**10, 10**8, 1 << 28)
