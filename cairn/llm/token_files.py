@@ -7,10 +7,10 @@ files, stripes and row groups. Each stripe can be read by a task of its own.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -38,7 +38,7 @@ PROBES = ["Harbour,", "harbour", "TALL.", "a,", "I", "Über", "forêt,", "ÎLE",
 CASE_BY_PLACE = {"\u0130", "\u03a3"}
 # Byte-level vocabularies write bytes without a visible Latin-1 character as characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
-BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
 # Token ids kept for words already seen by a task.
 MAX_KEPT_IDS = 8_000_000
 
@@ -49,7 +49,7 @@ class WordIds:
     Right for tokenizers that drop blanks and never join characters across them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]) -> None:
         self._encode = encode
         self._forget()
 
@@ -60,7 +60,14 @@ class WordIds:
         self._ids = np.empty(0, dtype=np.int32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self._encode(words)
+        # The collector would go over all kept ids again and again while new ones are made.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            found = self._encode(words)
+        finally:
+            if collecting:
+                gc.enable()
         sizes = np.array([len(x) for x in found], dtype=np.int64)
         starts = len(self._ids) + np.cumsum(sizes) - sizes
         new = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(sizes.sum()))
@@ -95,36 +102,42 @@ class WordIds:
         return ids, words.sums(sizes)
 
 
-def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[Sequence[int]]]:
     """Encode words with ``tokenizer``, which spends most of its time on normalising and
     splitting. A word of composed letters, with a full stop or comma at most, needs neither if
     the tokenizer folds case, sets punctuation apart and works on bytes; such words go straight
     to its model."""
-    model = tokenizer.model
+    tokenize = tokenizer.model.tokenize
 
     def whole(words: list[str]) -> list[list[int]]:
         return [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    @cache
-    def plain(letters: str) -> list[int]:
+    known: dict[str, tuple[int, ...]] = {}
+
+    def plain(letters: str) -> tuple[int, ...]:
         written = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return [token.id for token in model.tokenize(written)]
+        ids = known[letters] = tuple([token.id for token in tokenize(written)])
+        return ids
+
+    marks = {mark: plain(mark) for mark in ".,"}
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[Sequence[int]]:
         found, rest = [], []
-        for i, word in enumerate(words):
-            mark = word[-1] if word[-1] in ".," else ""
-            letters = word[: len(word) - len(mark)]
-            if letters.isalpha() and (letters.isascii() or is_normalized("NFC", letters) and not CASE_BY_PLACE & {*letters}):
-                found.append(plain(letters.lower()) + plain(mark) if mark else plain(letters.lower()))
+        for word in words:
+            mark = marks.get(word[-1])
+            letters = word[:-1] if mark else word
+            if letters.isalpha() and (letters.isascii() or is_normalized("NFC", letters) and CASE_BY_PLACE.isdisjoint(letters)):
+                letters = letters.lower()
+                ids = known.get(letters) or plain(letters)
+                found.append(ids + mark if mark else ids)
             else:
-                found.append(None)
-                rest.append(i)
+                rest.append(len(found))
+                found.append(())
         for i, ids in zip(rest, whole([words[i] for i in rest])):
             found[i] = ids
         return found
 
-    return encode if encode(PROBES) == whole(PROBES) else whole
+    return encode if [*map(list, encode(PROBES))] == whole(PROBES) else whole
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 import re
@@ -168,6 +169,40 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, docs, scratch):
     assert sorted(map(tuple, token_files.token_digests(stored).collect()), key=lambda r: r[1]) == expected
 
 
+def test_words_met_again_in_other_case_or_before_a_mark_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    # Made-up words; the last ones hold hidden bytes, a sharp s, a contraction, and marks alone.
+    words = ["Harbour", "harbour,", "HARBOUR.", "Çà", "çà,", "à\u00ad", "ŁÓDŹ.", "łódź", "Straße.", "it's", ".", ",", "...", "a.,"]
+    encoded = []
+
+    class Model:
+        def tokenize(self, letters):
+            encoded.append(letters)
+            return whole.model.tokenize(letters)
+
+    class Counting:
+        model = Model()
+        encode_batch_fast = whole.encode_batch_fast
+
+    found = token_files.word_encoder(Counting())(words + words[:3])
+    assert [list(x) for x in found] == [whole.encode(w, add_special_tokens=False).ids for w in words + words[:3]]
+    assert len(encoded) == len(set(encoded))
+
+
+def test_new_words_are_encoded_without_collecting_garbage():
+    collecting = []
+
+    def encode(words):
+        collecting.append(gc.isenabled())
+        return [[len(word)] for word in words]
+
+    text = np.frombuffer(b"one three one", dtype=np.uint8)
+    ids, sizes = token_files.WordIds(encode)(text, np.array([0, len(text)]))
+    assert (ids.tolist(), sizes.tolist(), collecting, gc.isenabled()) == ([3, 5, 3], [3], [False], True)
+
+
 def test_base_scores_are_exact_and_the_model_learns(docs):
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
     texts = [(r["doc_id"], [*_words(r["text"]), None]) for r in docs.collect()]
